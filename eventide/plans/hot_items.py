@@ -105,9 +105,9 @@ def hot_category_top3_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statement of the strict line parse; the views below build on it.
 BEHAVIOR_PARSE_SQL = """
 WITH pieces AS (
-  SELECT msg_offset, string_split(value, ',') AS p FROM behavior_lines
+  SELECT msg_offset, received_at, string_split(value, ',') AS p FROM behavior_lines
 ), typed AS (
-  SELECT msg_offset,
+  SELECT msg_offset, received_at,
     CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS user_id,
     CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS item_id,
     CASE WHEN regexp_full_match(p[3], '[+-]?[0-9]+') THEN TRY_CAST(p[3] AS INTEGER) END AS category_id,
@@ -115,7 +115,7 @@ WITH pieces AS (
     CASE WHEN regexp_full_match(p[5], '[+-]?[0-9]+') THEN TRY_CAST(p[5] AS BIGINT) END AS secs
   FROM pieces WHERE len(p) >= 5
 ), records AS (
-  SELECT msg_offset, user_id, item_id, category_id, behavior, secs,
+  SELECT msg_offset, received_at, user_id, item_id, category_id, behavior, secs,
          make_timestamp(secs * 1000000) AS ts
   FROM typed
   WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
@@ -162,3 +162,203 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category_id, end_s
                                    ORDER BY view_count DESC, item_id) AS rank FROM counts)
 WHERE rank <= 3
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Hot items as a stream computes them: views replayed in arrival order against the
+# event-time clock, so a view whose window the clock had already passed is left out of it.
+# ---------------------------------------------------------------------------------------
+
+ARRIVAL = ("received_at", "msg_offset")
+
+
+def counted_window_counts(records: DataFrame, clock_rows: DataFrame | None = None,
+                          window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """Per item and sliding window, views not behind the clock on arrival.
+
+    A view counts in each of its windows unless an earlier-arrived row had a time at or
+    after that window's end. Those windows are a suffix of the view's windows, so views are
+    pre-counted per (item, pane, first counted window) and only those groups fan out.
+    ``clock_rows`` are the rows that move the clock (default: the views themselves); they
+    must carry ``is_view``.
+    """
+    from eventide.operators.lateness import with_clock
+    from eventide.operators.windows import duration_micros
+
+    size_us, slide_us = duration_micros(window), duration_micros(slide)
+    fan_out = size_us // slide_us
+    rows = records if clock_rows is None else clock_rows
+    clocked = with_clock(rows, ARRIVAL, "ts")
+    if clock_rows is not None:
+        clocked = clocked.where("is_view")
+    pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("bigint")
+    prior_pane = F.floor(F.unix_micros("prior_max") / F.lit(slide_us)).cast("bigint")
+    # Window i (1-based) of the view ends at (pane + i) * slide; it counts when that end is
+    # later than the clock, i.e. pane + i > prior / slide.
+    first_i = F.greatest(F.lit(1), F.coalesce(prior_pane - pane + 1, F.lit(1)))
+    grouped = (clocked.select("item_id", pane.alias("_pane"), first_i.cast("int").alias("_i0"))
+               .where(F.col("_i0") <= fan_out)
+               .groupBy("item_id", "_pane", "_i0").agg(F.count(F.lit(1)).alias("_n")))
+    ends = grouped.select("item_id", "_pane", "_n",
+                          F.explode(F.sequence(F.col("_i0"), F.lit(fan_out))).alias("_i"))
+    return (ends.groupBy("item_id", ((F.col("_pane") + F.col("_i")) * F.lit(slide_us))
+                         .alias("_end_us"))
+            .agg(F.sum("_n").alias("view_count"))
+            .select("item_id", F.timestamp_micros("_end_us").alias("window_end"), "view_count"))
+
+
+def _views_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_views(_lines(spark, tables_dir))
+
+
+def hot_items_stream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final rows of the continuous top three: windows ending before the last view."""
+    views = _views_with_arrival(spark, tables_dir)
+    last_view = views.agg(F.max("ts")).first()[0]
+    counts = counted_window_counts(views).where(F.col("window_end") < F.lit(last_view))
+    return hot_items(counts)
+
+
+def item_view_counts_stream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final rows of the continuous per-item counts: windows the last view closed."""
+    views = _views_with_arrival(spark, tables_dir)
+    last_view = views.agg(F.max("ts")).first()[0]
+    return counted_window_counts(views).where(F.col("window_end") <= F.lit(last_view))
+
+
+def hot_item_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top item of each sliding window as the topic-to-index job computes it.
+
+    Every valid line (any behaviour) moves the clock; only views are counted.
+    """
+    records = behavior_records(_lines(spark, tables_dir)).withColumn(
+        "is_view", F.col("behavior") == F.lit(VIEW))
+    last_valid = records.agg(F.max("ts")).first()[0]
+    counts = counted_window_counts(records, clock_rows=records).where(
+        F.col("window_end") < F.lit(last_valid))
+    return top_1(counts, ["window_end"], "view_count", "item_id").select(
+        "window_end", "item_id", "view_count")
+
+
+def hot_item_documents(top: DataFrame, index: str = "userbehavior") -> DataFrame:
+    """One search document per window: doc_id (the window end in ms, stable across
+    replays), index and a compact JSON ``{"data": ...}`` naming the window end and item."""
+    text = F.format_string("window end %s, top item %d",
+                           F.date_format("window_end", "yyyy-MM-dd HH:mm:ss"), F.col("item_id"))
+    return top.select(F.unix_millis("window_end").cast("string").alias("doc_id"),
+                      F.lit(index).alias("index"),
+                      F.to_json(F.struct(text.alias("data"))).alias("document"))
+
+
+def behavior_dedup(lines: DataFrame) -> DataFrame:
+    """Distinct behaviour records with the first offset and number of copies.
+
+    A line is its offset, so lines loaded twice are counted once; copies are valid lines
+    that agree in every field. One aggregate with map-side combining.
+    """
+    records = behavior_records(lines.dropDuplicates(["msg_offset"]))
+    return (records.groupBy("user_id", "item_id", "category_id", "behavior", "ts")
+            .agg(F.min("msg_offset").alias("first_offset"),
+                 F.count(F.lit(1)).alias("copies")))
+
+
+def behavior_dedup_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behavior_dedup(_lines(spark, tables_dir))
+
+
+def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: str,
+                           quarantine_path: str) -> None:
+    """Write distinct records partitioned by event date, and rejected lines aside.
+
+    Partitions are overwritten dynamically: re-running on lines already loaded rewrites
+    the same partitions with the same rows and adds none.
+    """
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (behavior_dedup(lines).withColumn("event_date", F.to_date("ts"))
+     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
+    (parse_behavior(lines).where(~F.col("valid")).select("msg_offset", "value")
+     .write.mode("overwrite").parquet(quarantine_path))
+
+
+def hot_items_file_job(spark: SparkSession, input_path: str, report_path: str | None = None,
+                       window: str = WINDOW, slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
+    """Whole job: a behaviour log text file to ranked hot items and one report per window.
+
+    Malformed lines are skipped without failing the job. Reports go to ``report_path`` as
+    text (one block per window end), or to the console when it is None. Returns the ranked
+    rows (window_end, rank, item_id, view_count).
+    """
+    ensure_utc(spark)
+    lines = spark.read.text(input_path)
+    ranked = hot_items(item_view_counts(page_views(lines), window, slide), n)
+    reports = ranking_report(ranked, "window_end", "rank", "item_id", "view_count")
+    if report_path is None:
+        reports.orderBy("window_end").select("report").show(truncate=False)
+    else:
+        reports.orderBy("window_end").select("report").write.mode("overwrite").text(report_path)
+    return ranked
+
+
+def hot_items_file_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file job's ranked rows, with the log lines taken from the behaviour table."""
+    return hot_items(item_view_counts(page_views(_lines(spark, tables_dir))))
+
+
+def behavior_file_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages a file-to-topic publish sends: every line unchanged, value only."""
+    return _lines(spark, tables_dir).select("value")
+
+
+STREAM_COUNTS_SQL = BEHAVIOR_PARSE_SQL + """
+, views AS (SELECT * FROM records WHERE behavior = 'pv')
+, clocked AS (
+  SELECT *, max(secs) OVER (ORDER BY received_at, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM views
+), ends AS (
+  SELECT item_id, (floor(secs / 300)::BIGINT + i) * 300 AS end_s, prior
+  FROM clocked, range(1, 13) AS r(i)
+), counted AS (
+  SELECT item_id, end_s, count(*) AS view_count FROM ends
+  WHERE prior IS NULL OR prior < end_s GROUP BY item_id, end_s
+)
+"""
+
+HOT_ITEMS_STREAM_SQL = STREAM_COUNTS_SQL + """
+SELECT make_timestamp(end_s * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, item_id,
+       view_count
+FROM (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC, item_id) AS rank
+      FROM counted WHERE end_s < (SELECT max(secs) FROM views))
+WHERE rank <= 3
+"""
+
+ITEM_VIEW_COUNTS_STREAM_SQL = STREAM_COUNTS_SQL + """
+SELECT item_id, make_timestamp(end_s * 1000000) AS window_end, view_count FROM counted
+WHERE end_s <= (SELECT max(secs) FROM views)
+"""
+
+HOT_ITEM_TOPIC_TO_INDEX_SQL = BEHAVIOR_PARSE_SQL + """
+, clocked AS (
+  SELECT *, max(secs) OVER (ORDER BY received_at, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM records
+), ends AS (
+  SELECT item_id, (floor(secs / 300)::BIGINT + i) * 300 AS end_s, prior
+  FROM clocked, range(1, 13) AS r(i) WHERE behavior = 'pv'
+), counted AS (
+  SELECT item_id, end_s, count(*) AS view_count FROM ends
+  WHERE prior IS NULL OR prior < end_s GROUP BY item_id, end_s
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end, item_id, view_count
+FROM (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC, item_id) AS rank
+      FROM counted WHERE end_s < (SELECT max(secs) FROM records))
+WHERE rank = 1
+"""
+
+BEHAVIOR_DEDUP_INGEST_SQL = BEHAVIOR_PARSE_SQL + """
+SELECT user_id, item_id, category_id, behavior, ts, min(msg_offset) AS first_offset,
+       count(*) AS copies
+FROM records GROUP BY user_id, item_id, category_id, behavior, ts
+"""
+
+BEHAVIOR_FILE_TO_TOPIC_SQL = "SELECT value FROM behavior_lines"
