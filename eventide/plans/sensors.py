@@ -148,10 +148,9 @@ def sensor_window_stats(readings: DataFrame, size_ms: int = 5000,
                         "min_temp", "max_temp")
 
 
-def sensor_window_stats_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventide.streaming.jobs import run_sensor_window_stats_stream
-
-    return run_sensor_window_stats_stream(spark, tables_dir)
+def sensor_window_stats_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the continuous window statistics end with, computed on the table."""
+    return sensor_window_stats(readings_table(spark, tables_dir))
 
 
 def early_firing_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
