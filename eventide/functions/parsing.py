@@ -31,10 +31,14 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def in_epoch_range(seconds: Column) -> Column:
+    """``seconds`` when within 0 .. 9999-12-31T23:59:59 UTC, else null."""
+    return F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds)
+
+
 def strict_epoch_seconds(text: Column) -> Column:
-    """Epoch seconds as text -> bigint, null unless within 0 .. 9999-12-31T23:59:59."""
-    seconds = strict_long(text)
-    return F.when((seconds >= 0) & (seconds <= MAX_EPOCH_SECONDS), seconds)
+    """Epoch seconds as text -> bigint, null unless signed digits within the epoch range."""
+    return in_epoch_range(strict_long(text))
 
 
 def split_all(text: Column, delimiter_regex: str) -> Column:

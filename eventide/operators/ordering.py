@@ -27,32 +27,46 @@ BUCKET = "_bucket"
 
 # Target rows per bucket; a bucket is one in-memory window partition per key.
 ROWS_PER_BUCKET = 2_000_000
-# Bounds the number of buckets, which bounds the per-bucket summary that is broadcast.
-MAX_BUCKETS = 50_000
+# Quantile grids: a coarse one read in the same pass as the row count, and a fine one read
+# in a second pass only when the data needs more buckets than the coarse grid offers. The
+# fine grid bounds the number of buckets, and so the per-bucket summary that is broadcast.
+COARSE_GRID = 1_024
+FINE_GRID = 65_536
+
+
+def _quantiles(df: DataFrame, grid: int, accuracy: int, with_count: bool):
+    probs = [i / grid for i in range(1, grid)]
+    aggs = [F.percentile_approx("_t", probs, accuracy).alias("q")]
+    if with_count:
+        aggs.append(F.count("_t").alias("n"))
+    return df.agg(*aggs).first()
 
 
 def add_time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                      min_buckets: int | None = None) -> DataFrame:
     """Add ``_bucket`` (int, ascending with ``time_col``) from quantiles of ``time_col``.
 
-    At least ``min_buckets`` buckets are used (default: the shuffle partition count), so
-    even small inputs spread over the cluster.
+    One aggregate reads the time column once for the row count and a coarse quantile grid.
+    The bucket count follows from the row count (at least ``min_buckets``, default the
+    shuffle partition count); when it exceeds the coarse grid, a second pass reads a finer
+    grid. Every k-th grid point becomes a cut point.
     """
     spark = df.sparkSession
     micros = F.unix_micros(F.col(time_col))
-    n_rows = df.select(time_col).where(F.col(time_col).isNotNull()).count()
     if min_buckets is None:
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n_buckets = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
-    n_buckets = max(1, min(n_buckets, MAX_BUCKETS, n_rows or 1))
-    if n_buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 8 * n_buckets)
-    row = df.select(F.percentile_approx(micros, probs, accuracy).alias("q")).first()
-    cuts = sorted({float(v) for v in (row["q"] or [])})
-    if not cuts:
+    times = df.select(micros.alias("_t"))
+    row = _quantiles(times, COARSE_GRID, 10_000, with_count=True)
+    n_rows, grid, points = row["n"], COARSE_GRID, row["q"]
+    n_buckets = max(1, min(max(min_buckets, math.ceil(n_rows / rows_per_bucket)), n_rows or 1))
+    if n_buckets > COARSE_GRID:
+        n_buckets = min(n_buckets, FINE_GRID)
+        grid, points = FINE_GRID, _quantiles(times, FINE_GRID, 4 * FINE_GRID, False)["q"]
+    n_buckets = min(n_buckets, grid)
+    if n_buckets == 1 or not points:
         return df.withColumn(BUCKET, F.lit(0))
+    step = grid / n_buckets
+    cuts = sorted({float(points[round(i * step) - 1]) for i in range(1, n_buckets)})
     return _bucketize(df.withColumn("_bucket_us", micros.cast("double")), "_bucket_us",
                       cuts).drop("_bucket_us")
 
@@ -123,7 +137,7 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value
     before_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*part, _within(kind, F.col("_b"), before_w).alias("_before"))
     if not keys:
-        # One row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
+        # One row per bucket, at most FINE_GRID rows: safe to broadcast.
         prefix = F.broadcast(prefix)
     joined = windowed.join(prefix, on=part, how="left")
     return joined.withColumn(out, _combine(kind, F.col("_inside"), F.col("_before"))).drop(

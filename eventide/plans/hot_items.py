@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ingest import (
     BEHAVIOR_COLUMNS,
     behavior_records,
+    keep_where,
     parse_behavior,
     split_valid,
 )
@@ -276,7 +277,7 @@ def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: st
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (behavior_dedup(lines).withColumn("event_date", F.to_date("ts"))
      .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
-    (parse_behavior(lines).where(~F.col("valid")).select("msg_offset", "value")
+    (keep_where(parse_behavior(lines), ~F.col("valid"), ["msg_offset", "value"])
      .write.mode("overwrite").parquet(quarantine_path))
 
 

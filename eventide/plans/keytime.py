@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ingest import KEY_TIME_COLUMNS, parse_key_time, split_valid
+from eventide.operators.ingest import KEY_TIME_COLUMNS, keep_where, parse_key_time, split_valid
 from eventide.operators.lateness import (
-    PRIOR,
     late_flag,
     lateness_firings,
     watermark_column,
@@ -35,7 +34,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_time_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with their arrival time: line_no, key, ts, received_at."""
-    return _parsed(spark, tables_dir).where("valid").select(*KEY_TIME_COLUMNS, "received_at")
+    return keep_where(_parsed(spark, tables_dir), F.col("valid"), KEY_TIME_COLUMNS + ["received_at"])
 
 
 def clocked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +112,6 @@ def allowed_lateness_firings_query(spark: SparkSession, tables_dir: str) -> Data
                             "10 seconds", "10 seconds", ARRIVAL)
 
 
-__all__ = ["PRIOR"]
 
 # DuckDB statement of the parse and the arrival-order clock (whole seconds).
 KEY_TIME_CLOCK_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ingest import LOGIN_COLUMNS, distinct_events, parse_login
+from eventide.operators.ingest import LOGIN_COLUMNS, distinct_events, keep_where, parse_login
 from eventide.operators.lateness import late_flag, with_clock
 from eventide.operators.patterns import consecutive_matches
 from eventide.session import ensure_utc
@@ -29,12 +29,13 @@ def parsed_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_login_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_logins(spark, tables_dir).where("valid").select(*LOGIN_COLUMNS)
+    return keep_where(parsed_logins(spark, tables_dir), F.col("valid"), LOGIN_COLUMNS)
 
 
 def login_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events whose time does not parse, unchanged."""
-    return parsed_logins(spark, tables_dir).where(~F.col("valid")).drop("ts", "valid")
+    raw = ["event_id", "user_id", "ip", "event_type", "event_time", "received_at"]
+    return keep_where(parsed_logins(spark, tables_dir), ~F.col("valid"), raw)
 
 
 def kept_logins(valid: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def fail_sequences(kept: DataFrame, steps: int = STEPS, within: str = WITHIN) ->
 
 
 def login_fail_sequence_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = parsed_logins(spark, tables_dir).where("valid").select(*LOGIN_COLUMNS, "received_at")
+    valid = keep_where(parsed_logins(spark, tables_dir), F.col("valid"),
+                       LOGIN_COLUMNS + ["received_at"])
     return fail_sequences(kept_logins(valid))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.alerts import previous_value
-from eventide.operators.ingest import behavior_records, parse_key_time
+from eventide.operators.ingest import behavior_records, key_time_records
 from eventide.operators.lateness import with_clock
 from eventide.plans.hot_items import SLIDE, VIEW, WINDOW, hot_items
 from eventide.plans.sensors import typed_readings
@@ -201,8 +201,7 @@ def late_rows_stream(lines: DataFrame, main_out: str, late_out: str, checkpoint:
     def route(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         carried = store.read_value(spark, "clock", epoch)
-        valid = parse_key_time(batch).where("valid").select("line_no", "key", "ts",
-                                                           "received_at")
+        valid = key_time_records(batch)
         valid.persist()
         try:
             clocked = _carried_prior(with_clock(valid, ("received_at", "line_no")), carried)
