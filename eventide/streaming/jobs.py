@@ -451,3 +451,44 @@ def hot_items_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     drain(item_view_counts_stream(stream_source(spark, tables_dir, "behavior_lines"),
                                   out, ckpt, state, ranked_top=3, emit_at_clock=False))
     return read_epoch_outputs(spark, out, RANKED_SCHEMA)
+
+
+def late_window_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main output of the continuous late-window job: counts per key and window."""
+    from eventide.streaming import keytime_jobs as kj
+
+    out, ckpt, state = _job_paths(spark, "late_window_stream")
+    drain(kj.late_window_stream(stream_source(spark, tables_dir, "keytime_lines"),
+                                f"{out}/main", f"{out}/late", ckpt, state))
+    kj.finish_late_windows(spark, f"{out}/main", state)
+    return read_epoch_outputs(spark, f"{out}/main", kj.OPEN_COUNTS).select(
+        "key", "window_end", "row_count")
+
+
+def allowed_lateness_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventide.streaming import keytime_jobs as kj
+
+    out, ckpt, state = _job_paths(spark, "allowed_lateness_stream")
+    drain(kj.lateness_firings_stream(stream_source(spark, tables_dir, "keytime_lines"),
+                                     out, ckpt, state))
+    kj.finish_lateness_firings(spark, out, state)
+    return kj.read_firings(spark, out)
+
+
+def early_firing_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventide.streaming import sensor_jobs as sj
+
+    out, ckpt, state = _job_paths(spark, "early_firing_stream")
+    drain(sj.early_firing_stream(stream_source(spark, tables_dir, "sensor_readings"),
+                                 out, ckpt, state))
+    sj.finish_early_firing(spark, out, state)
+    return sj.read_ticks(spark, out)
+
+
+def rising_alarms_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventide.streaming import sensor_jobs as sj
+
+    out, ckpt, state = _job_paths(spark, "rising_alarms_stream")
+    drain(sj.rising_alarms_stream(stream_source(spark, tables_dir, "sensor_readings"),
+                                  out, ckpt, state))
+    return sj.read_alarms(spark, out)

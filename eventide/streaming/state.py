@@ -43,6 +43,10 @@ class EpochStore:
                 out.append(int(part.split("=", 1)[1]))
         return sorted(out)
 
+    def last_epoch(self, spark: SparkSession, name: str) -> int | None:
+        epochs = self._epochs(spark, name)
+        return epochs[-1] if epochs else None
+
     def latest_before(self, spark: SparkSession, name: str, epoch: int) -> int | None:
         earlier = [e for e in self._epochs(spark, name) if e < epoch]
         return earlier[-1] if earlier else None

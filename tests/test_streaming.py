@@ -70,6 +70,27 @@ def test_freezing_and_feed_streams_deliver_every_row_once(spark, small_dir, spli
     assert_same_rows(feed, sensors.sensor_feed_ingest_query(spark, small_dir).toPandas())
 
 
+def test_late_window_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.late_window_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, keytime.late_window_counts_query(spark, small_dir).toPandas())
+
+
+def test_allowed_lateness_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.allowed_lateness_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed,
+                     keytime.allowed_lateness_firings_query(spark, small_dir).toPandas())
+
+
+def test_early_firing_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.early_firing_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, sensors.early_firing_counts_query(spark, small_dir).toPandas())
+
+
+def test_rising_alarms_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.rising_alarms_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, sensors.rising_alarms_query(spark, small_dir).toPandas())
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir):
     root = tempfile.mkdtemp(prefix="eventide-restart-")
     full = deliveries(small_dir, "keytime_lines", 4, os.path.join(root, "all"))
