@@ -25,27 +25,28 @@ def valid_commands(commands: DataFrame, duration: str = "duration_ms") -> DataFr
     return commands.where(F.col(duration).isNotNull() & (F.col(duration) > 0))
 
 
-def gate(readings: DataFrame, commands: DataFrame, reading_key: str = "id",
-         reading_time: str = "ts_ms", command_key: str = "sensor_id",
-         issued: str = "issued_ms", duration: str = "duration_ms") -> DataFrame:
-    """Readings whose gate is open at their time; keeps the reading columns.
-
-    Times are epoch milliseconds (bigint). Keys must match exactly.
-    """
+def gate_events(commands: DataFrame, command_key: str = "sensor_id",
+                issued: str = "issued_ms", duration: str = "duration_ms") -> DataFrame:
+    """Open and close events of the valid commands: ``_key``, ``_t`` (ms), ``_prio``."""
     cmds = valid_commands(commands, duration)
     opens = cmds.select(F.col(command_key).alias("_key"), F.col(issued).alias("_t"),
                         F.lit(OPEN).alias("_prio"))
     closes = cmds.select(F.col(command_key).alias("_key"),
                          (F.col(issued) + F.col(duration)).alias("_t"),
                          F.lit(CLOSE).alias("_prio"))
+    return opens.unionByName(closes)
+
+
+def apply_gate(readings: DataFrame, events: DataFrame, reading_key: str = "id",
+               reading_time: str = "ts_ms") -> DataFrame:
+    """Readings whose key's last gate event at or before their time is an open."""
     reading_cols = readings.columns
-    events = (opens.unionByName(closes)
-              .select("_key", "_t", "_prio",
-                      *[F.lit(None).cast(readings.schema[c].dataType).alias(c)
-                        for c in reading_cols]))
+    padded = events.select("_key", "_t", "_prio",
+                           *[F.lit(None).cast(readings.schema[c].dataType).alias(c)
+                             for c in reading_cols])
     rows = readings.select(F.col(reading_key).alias("_key"), F.col(reading_time).alias("_t"),
                            F.lit(READING).alias("_prio"), *reading_cols)
-    timeline = (events.unionByName(rows)
+    timeline = (padded.unionByName(rows)
                 .withColumn("_state", F.when(F.col("_prio") == OPEN, F.lit(True))
                             .when(F.col("_prio") == CLOSE, F.lit(False)))
                 .withColumn("_ts", F.timestamp_millis("_t")))
@@ -54,3 +55,14 @@ def gate(readings: DataFrame, commands: DataFrame, reading_key: str = "id",
     stated = running(bucketed, ["_key"], order, "_state", "last", "_open").drop(BUCKET)
     return (stated.where((F.col("_prio") == READING) & F.coalesce(F.col("_open"), F.lit(False)))
             .select(*reading_cols))
+
+
+def gate(readings: DataFrame, commands: DataFrame, reading_key: str = "id",
+         reading_time: str = "ts_ms", command_key: str = "sensor_id",
+         issued: str = "issued_ms", duration: str = "duration_ms") -> DataFrame:
+    """Readings whose gate is open at their time; keeps the reading columns.
+
+    Times are epoch milliseconds (bigint). Keys must match exactly.
+    """
+    return apply_gate(readings, gate_events(commands, command_key, issued, duration),
+                      reading_key, reading_time)

@@ -492,3 +492,13 @@ def rising_alarms_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     drain(sj.rising_alarms_stream(stream_source(spark, tables_dir, "sensor_readings"),
                                   out, ckpt, state))
     return sj.read_alarms(spark, out)
+
+
+def login_fail_sequence_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventide.streaming import login_jobs as lj
+
+    out, ckpt, state = _job_paths(spark, "login_fail_sequence_stream")
+    drain(lj.fail_sequence_stream(stream_source(spark, tables_dir, "login_events"),
+                                  f"{out}/matches", f"{out}/quarantine", ckpt, state))
+    lj.finish_fail_sequences(spark, f"{out}/matches", state)
+    return lj.read_matches(spark, f"{out}/matches")

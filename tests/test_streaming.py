@@ -10,12 +10,12 @@ import duckdb
 import pytest
 from conftest import assert_same_rows
 
-from eventide.plans import hot_items, keytime, sensors
+from eventide.plans import hot_items, keytime, logins, sensors
 from eventide.streaming import jobs
 from eventide.streaming.state import read_epoch_outputs
 
 ORDER = {"keytime_lines": "received_at, line_no", "sensor_readings": "received_at, seq",
-         "behavior_lines": "received_at, msg_offset"}
+         "behavior_lines": "received_at, msg_offset", "login_events": "received_at, event_id"}
 
 
 def deliveries(src_dir: str, table: str, parts: int, out_root: str) -> str:
@@ -91,6 +91,11 @@ def test_rising_alarms_stream_equals_table_job(spark, small_dir, split_dir):
     assert_same_rows(streamed, sensors.rising_alarms_query(spark, small_dir).toPandas())
 
 
+def test_login_sequence_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.login_fail_sequence_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, logins.login_fail_sequence_query(spark, small_dir).toPandas())
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir):
     root = tempfile.mkdtemp(prefix="eventide-restart-")
     full = deliveries(small_dir, "keytime_lines", 4, os.path.join(root, "all"))
