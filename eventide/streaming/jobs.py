@@ -502,3 +502,13 @@ def login_fail_sequence_stream_query(spark: SparkSession, tables_dir: str) -> Da
                                   f"{out}/matches", f"{out}/quarantine", ckpt, state))
     lj.finish_fail_sequences(spark, f"{out}/matches", state)
     return lj.read_matches(spark, f"{out}/matches")
+
+
+def control_gate_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventide.streaming import sensor_jobs as sj
+
+    out, ckpt, state = _job_paths(spark, "control_gate_stream")
+    inputs = sj.tagged_gate_inputs(stream_source(spark, tables_dir, "sensor_readings"),
+                                   stream_source(spark, tables_dir, "gate_commands"))
+    drain(sj.control_gate_stream(inputs, out, ckpt, state))
+    return sj.read_passed(spark, out)

@@ -181,3 +181,73 @@ def read_alarms(spark: SparkSession, out: str) -> DataFrame:
 
 def read_ticks(spark: SparkSession, out: str) -> DataFrame:
     return read_epoch_outputs(spark, out, TICKS)
+
+
+GATE_EVENTS = T.StructType([T.StructField("_key", T.StringType()),
+                            T.StructField("_t", T.LongType()),
+                            T.StructField("_prio", T.IntegerType())])
+PASSED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                       T.StructField("ts_ms", T.LongType()),
+                       T.StructField("temperature", T.DoubleType())])
+
+
+def tagged_gate_inputs(readings: DataFrame, commands: DataFrame) -> DataFrame:
+    """Both streams as one: readings and commands with a ``_kind`` tag (one query, one
+    clock, and both inputs' progress stored in one checkpoint)."""
+    r = readings.select(F.lit("reading").alias("_kind"), "seq", "id", "ts_ms", "temperature",
+                        F.lit(None).cast("string").alias("sensor_id"),
+                        F.lit(None).cast("bigint").alias("duration_ms"),
+                        F.lit(None).cast("bigint").alias("issued_ms"))
+    c = commands.select(F.lit("command").alias("_kind"), F.lit(None).cast("bigint").alias("seq"),
+                        F.lit(None).cast("string").alias("id"),
+                        F.lit(None).cast("bigint").alias("ts_ms"),
+                        F.lit(None).cast("double").alias("temperature"),
+                        "sensor_id", "duration_ms", "issued_ms")
+    return r.unionByName(c)
+
+
+def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root: str,
+                        retention_ms: int = 2 * 3600 * 1000):
+    """Let readings through while their sensor's gate is open.
+
+    Each reading is decided when it arrives, against every command received so far, so a
+    quiet command stream holds nothing back (a command must arrive before the readings it
+    opens the gate for). Gate events are carried between batches; events older than
+    ``retention_ms`` behind the clock collapse into each sensor's last such event, which
+    still decides readings up to that lateness.
+    """
+    from eventide.operators.gating import apply_gate, gate_events
+
+    store = EpochStore(state_root)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        carried = store.read_value(spark, "clock", epoch)
+        events = store.read_table(spark, "events", epoch, GATE_EVENTS)
+        batch.persist()
+        try:
+            commands = batch.where(F.col("_kind") == "command")
+            readings = batch.where(F.col("_kind") == "reading").select(*PASSED.names)
+            all_events = events.unionByName(gate_events(commands))
+            all_events.persist()
+            write_epoch_output(apply_gate(readings, all_events), out, epoch)
+            batch_max = batch.agg(F.max(F.coalesce("ts_ms", "issued_ms"))).first()[0]
+            values = [v for v in (carried, batch_max) if v is not None]
+            clock = max(values) if values else None
+            if clock is not None:
+                horizon = F.lit(clock - retention_ms)
+                recent = all_events.where(F.col("_t") >= horizon)
+                last_old = (all_events.where(F.col("_t") < horizon).groupBy("_key")
+                            .agg(F.max(F.struct("_t", "_prio")).alias("_e"))
+                            .select("_key", "_e._t", "_e._prio"))
+                all_events = recent.unionByName(last_old)
+            store.write_table(spark, "events", epoch, all_events)
+            store.write_value(spark, "clock", epoch, clock)
+        finally:
+            batch.unpersist()
+
+    return inputs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
+
+
+def read_passed(spark: SparkSession, out: str) -> DataFrame:
+    return read_epoch_outputs(spark, out, PASSED)

@@ -33,11 +33,31 @@ def deliveries(src_dir: str, table: str, parts: int, out_root: str) -> str:
     return out_root
 
 
+def command_deliveries(src_dir: str, parts: int, out_root: str) -> None:
+    """Deliver each command with the readings part whose arrival span covers its issue
+    time, so a command arrives no later than the readings it gates."""
+    folder = os.path.join(out_root, "gate_commands.parquet")
+    os.makedirs(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW r AS SELECT epoch_ms(received_at) AS ms, ntile({parts}) OVER "
+                f"(ORDER BY received_at, seq) AS part FROM '{src_dir}/sensor_readings.parquet'")
+    con.execute("CREATE VIEW b AS SELECT part, max(ms) AS upto FROM r GROUP BY part")
+    con.execute(f"CREATE VIEW c AS SELECT g.*, coalesce((SELECT min(part) FROM b "
+                f"WHERE b.upto >= g.issued_ms), {parts}) AS part "
+                f"FROM '{src_dir}/gate_commands.parquet' g")
+    for p in range(1, parts + 1):
+        path = os.path.join(folder, f"part-{p:03d}.parquet")
+        con.execute(f"COPY (SELECT * EXCLUDE (part) FROM c WHERE part = {p}) TO '{path}' "
+                    "(FORMAT parquet)")
+        os.utime(path, (1_700_000_000 + p, 1_700_000_000 + p))
+
+
 @pytest.fixture(scope="module")
 def split_dir(small_dir):
     root = tempfile.mkdtemp(prefix="eventide-deliveries-")
     for table in ORDER:
         deliveries(small_dir, table, 4, root)
+    command_deliveries(small_dir, 4, root)
     return root
 
 
@@ -96,6 +116,11 @@ def test_login_sequence_stream_equals_table_job(spark, small_dir, split_dir):
     assert_same_rows(streamed, logins.login_fail_sequence_query(spark, small_dir).toPandas())
 
 
+def test_control_gate_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.control_gate_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, sensors.control_gate_query(spark, small_dir).toPandas())
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir):
     root = tempfile.mkdtemp(prefix="eventide-restart-")
     full = deliveries(small_dir, "keytime_lines", 4, os.path.join(root, "all"))
