@@ -88,6 +88,14 @@ def hot_items_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking_report(top, "window_end", "rank", "item_id", "view_count")
 
 
+def hot_items_top3_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top three per sliding hour, with count error at most 0.001 of the
+    window's views; see :mod:`eventide.operators.heavy_hitters`."""
+    from eventide.operators.heavy_hitters import approx_top_n
+
+    return approx_top_n(page_views(_lines(spark, tables_dir)), WINDOW, SLIDE, TOP_N, 0.001)
+
+
 def hot_category_top3_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three items of each category per sliding window.
 
