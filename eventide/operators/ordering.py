@@ -43,19 +43,24 @@ def _quantiles(df: DataFrame, grid: int, accuracy: int, with_count: bool):
 
 
 def add_time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                     min_buckets: int | None = None) -> DataFrame:
+                     min_buckets: int | None = None,
+                     boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``_bucket`` (int, ascending with ``time_col``) from quantiles of ``time_col``.
 
     One aggregate reads the time column once for the row count and a coarse quantile grid.
     The bucket count follows from the row count (at least ``min_buckets``, default the
     shuffle partition count); when it exceeds the coarse grid, a second pass reads a finer
     grid. Every k-th grid point becomes a cut point.
+
+    ``boundary_source`` (any frame with the same time column, such as the raw table before
+    parsing) may supply the cut points instead of ``df``: buckets only need to be roughly
+    balanced, and reading one raw column is cheaper than recomputing ``df``.
     """
     spark = df.sparkSession
     micros = F.unix_micros(F.col(time_col))
     if min_buckets is None:
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    times = df.select(micros.alias("_t"))
+    times = (boundary_source if boundary_source is not None else df).select(micros.alias("_t"))
     row = _quantiles(times, COARSE_GRID, 10_000, with_count=True)
     n_rows, grid, points = row["n"], COARSE_GRID, row["q"]
     n_buckets = max(1, min(max(min_buckets, math.ceil(n_rows / rows_per_bucket)), n_rows or 1))
@@ -146,11 +151,13 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value
 
 def global_prior_max(df: DataFrame, time_col: str, order_cols: Sequence[str], value: str,
                      out: str = "prior_max", inclusive: bool = False,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET,
+                     boundary_source: DataFrame | None = None) -> DataFrame:
     """Highest ``value`` among all rows (any key) that arrived before each row.
 
     This is the watermark clock of the event-time jobs: one clock for all keys, advanced
     after every row in arrival order.
     """
-    bucketed = add_time_buckets(df, time_col, rows_per_bucket)
+    bucketed = add_time_buckets(df, time_col, rows_per_bucket,
+                                boundary_source=boundary_source)
     return running(bucketed, [], order_cols, value, "max", out, inclusive).drop(BUCKET)

@@ -182,7 +182,8 @@ ARRIVAL = ("received_at", "msg_offset")
 
 
 def counted_window_counts(records: DataFrame, clock_rows: DataFrame | None = None,
-                          window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+                          window: str = WINDOW, slide: str = SLIDE,
+                          raw: DataFrame | None = None) -> DataFrame:
     """Per item and sliding window, views not behind the clock on arrival.
 
     A view counts in each of its windows unless an earlier-arrived row had a time at or
@@ -197,7 +198,7 @@ def counted_window_counts(records: DataFrame, clock_rows: DataFrame | None = Non
     size_us, slide_us = duration_micros(window), duration_micros(slide)
     fan_out = size_us // slide_us
     rows = records if clock_rows is None else clock_rows
-    clocked = with_clock(rows, ARRIVAL, "ts")
+    clocked = with_clock(rows, ARRIVAL, "ts", raw=raw)
     if clock_rows is not None:
         clocked = clocked.where("is_view")
     pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("bigint")
@@ -224,7 +225,8 @@ def hot_items_stream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final rows of the continuous top three: windows ending before the last view."""
     views = _views_with_arrival(spark, tables_dir)
     last_view = views.agg(F.max("ts")).first()[0]
-    counts = counted_window_counts(views).where(F.col("window_end") < F.lit(last_view))
+    counts = counted_window_counts(views, raw=_lines(spark, tables_dir)).where(
+        F.col("window_end") < F.lit(last_view))
     return hot_items(counts)
 
 
@@ -232,7 +234,8 @@ def item_view_counts_stream_batch(spark: SparkSession, tables_dir: str) -> DataF
     """Final rows of the continuous per-item counts: windows the last view closed."""
     views = _views_with_arrival(spark, tables_dir)
     last_view = views.agg(F.max("ts")).first()[0]
-    return counted_window_counts(views).where(F.col("window_end") <= F.lit(last_view))
+    return counted_window_counts(views, raw=_lines(spark, tables_dir)).where(
+        F.col("window_end") <= F.lit(last_view))
 
 
 def hot_item_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +246,8 @@ def hot_item_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = behavior_records(_lines(spark, tables_dir)).withColumn(
         "is_view", F.col("behavior") == F.lit(VIEW))
     last_valid = records.agg(F.max("ts")).first()[0]
-    counts = counted_window_counts(records, clock_rows=records).where(
+    counts = counted_window_counts(records, clock_rows=records,
+                                   raw=_lines(spark, tables_dir)).where(
         F.col("window_end") < F.lit(last_valid))
     return top_1(counts, ["window_end"], "view_count", "item_id").select(
         "window_end", "item_id", "view_count")

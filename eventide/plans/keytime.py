@@ -39,7 +39,8 @@ def key_time_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clocked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with ``prior_max``, the highest ts of valid lines that arrived before."""
-    return with_clock(key_time_records(spark, tables_dir), ARRIVAL)
+    raw = read_table(spark, tables_dir, "keytime_lines")
+    return with_clock(key_time_records(spark, tables_dir), ARRIVAL, raw=raw)
 
 
 def ingest_key_time_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:

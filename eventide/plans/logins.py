@@ -38,9 +38,9 @@ def login_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_where(parsed_logins(spark, tables_dir), ~F.col("valid"), raw)
 
 
-def kept_logins(valid: DataFrame) -> DataFrame:
+def kept_logins(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Valid events that are not late under the shared ascending clock."""
-    clocked = with_clock(valid, ARRIVAL, "ts")
+    clocked = with_clock(valid, ARRIVAL, "ts", raw=raw)
     return clocked.where(~late_flag("ts")).drop("prior_max")
 
 
@@ -57,7 +57,7 @@ def fail_sequences(kept: DataFrame, steps: int = STEPS, within: str = WITHIN) ->
 def login_fail_sequence_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = keep_where(parsed_logins(spark, tables_dir), F.col("valid"),
                        LOGIN_COLUMNS + ["received_at"])
-    return fail_sequences(kept_logins(valid))
+    return fail_sequences(kept_logins(valid, read_table(spark, tables_dir, "login_events")))
 
 
 def login_fail_user_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:

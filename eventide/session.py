@@ -58,8 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always respected. Only
-    when it is unset (local runs and tests) is a fresh folder under the system temp
-    directory chosen and recorded in the session.
+    when it is unset and Spark runs in local mode (local runs and tests) is a fresh folder
+    under the system temp directory chosen and recorded in the session; on a cluster an
+    unset folder is an error, since a machine-local folder would not survive a lost node.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -67,6 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+
         root = tempfile.mkdtemp(prefix="eventide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
