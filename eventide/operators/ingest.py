@@ -106,9 +106,11 @@ def split_valid(parsed: DataFrame, columns: list[str],
 
 
 def behavior_records(lines: DataFrame) -> DataFrame:
-    """Valid behaviour records with arrival columns kept (received_at when present)."""
-    keep = [c for c in ("received_at",) if c in lines.columns]
-    return keep_where(parse_behavior(lines), F.col("valid"), BEHAVIOR_COLUMNS + keep)
+    """Valid behaviour records; the offset and arrival time are kept when the input has
+    them (plain text lines have neither)."""
+    cols = [c for c in BEHAVIOR_COLUMNS + ["received_at"]
+            if c in lines.columns or c not in ("msg_offset", "received_at")]
+    return keep_where(parse_behavior(lines), F.col("valid"), cols)
 
 
 def key_time_records(lines: DataFrame) -> DataFrame:

@@ -103,3 +103,16 @@ def window_end_of(time_col: str, size: str | int) -> Column:
     size_us = duration_micros(size)
     pane = F.floor(F.unix_micros(F.col(time_col)) / F.lit(size_us)).cast("bigint")
     return F.timestamp_micros((pane + 1) * F.lit(size_us))
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str | int,
+                 fn, schema: str) -> DataFrame:
+    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` on all rows of each key and tumbling
+    window, for whole-window logic no built-in aggregate expresses.
+
+    ``fn`` receives the window's rows with ``window_end`` added. Prefer
+    :func:`window_aggregate` when the result is an aggregate: this path moves every row of a
+    window to one Python worker.
+    """
+    with_end = df.withColumn("window_end", window_end_of(time_col, size))
+    return with_end.groupBy(*keys, "window_end").applyInPandas(fn, schema)
