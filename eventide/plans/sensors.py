@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.strings import register_sql_functions, scaled_string_hash
-from eventide.operators.alerts import jump_alerts, rising_alarms, threshold_split
+from eventide.operators.alerts import (
+    jump_alerts,
+    jumps_from,
+    rising_alarms,
+    rising_runs,
+    threshold_split,
+    with_previous,
+)
 from eventide.operators.early_firing import early_firing_counts
 from eventide.operators.gating import gate
 from eventide.operators.lateness import PRIOR, with_clock
@@ -235,18 +242,23 @@ def scaled_string_hash_table_api(spark: SparkSession, tables_dir: str) -> DataFr
 def sensor_alert_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: readings and the alerts of the jump, freezing and rising jobs.
 
-    The four inputs are tagged and unioned, then counted in one aggregate, instead of being
+    The jump and rising jobs share one computation of each sensor's previous reading. The
+    four inputs are tagged and unioned, then counted in one aggregate, instead of being
     joined pairwise.
     """
     readings = readings_table(spark, tables_dir)
+    prev = with_previous(readings, "id", ARRIVAL, "temperature")
+    jumps = jumps_from(prev, "temperature", JUMP_THRESHOLD)
+    rising = rising_runs(readings, "id", ARRIVAL, "temperature", with_prev=prev).select(
+        "id", F.explode("_alarms").alias("_a"))
 
     def tagged(df: DataFrame, slot: int) -> DataFrame:
         return df.select("id", *[F.lit(1 if i == slot else 0).alias(f"_c{i}") for i in range(4)])
 
     parts = (tagged(readings, 0)
-             .unionByName(tagged(jump_alerts_query(spark, tables_dir), 1))
+             .unionByName(tagged(jumps, 1))
              .unionByName(tagged(freezing_alerts_query(spark, tables_dir), 2))
-             .unionByName(tagged(rising_alarms_query(spark, tables_dir), 3)))
+             .unionByName(tagged(rising, 3)))
     return parts.groupBy("id").agg(
         F.sum("_c0").cast("bigint").alias("reading_count"),
         F.sum("_c1").cast("bigint").alias("jump_count"),
