@@ -380,13 +380,16 @@ RANKED_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
 
 def item_view_counts_stream(lines: DataFrame, out: str, checkpoint: str, state_root: str,
                             ranked_top: int | None = None, emit_at_clock: bool = True,
-                            window: str = WINDOW, slide: str = SLIDE):
+                            window: str = WINDOW, slide: str = SLIDE,
+                            clock_on_all_lines: bool = False, emit=None):
     """Sliding-hour view counts per item, appended as each window closes.
 
-    Only exact ``pv`` views move the clock. A view counts in a window unless an earlier
-    view had a time at or after the window's end. Windows close when the clock reaches
-    their end (``emit_at_clock``) or passes it; with ``ranked_top`` the closed windows are
-    ranked and only the top items are appended.
+    Only exact ``pv`` views move the clock, or every valid line with
+    ``clock_on_all_lines``. A view counts in a window unless an earlier line of the clock
+    had a time at or after the window's end. Windows close when the clock reaches their end
+    (``emit_at_clock``) or passes it; with ``ranked_top`` the closed windows are ranked and
+    only the top items are appended. ``emit(closed_rows, epoch)`` replaces the default
+    output (``out/epoch=N``) when given.
     """
     from eventide.operators.windows import duration_micros
 
@@ -398,10 +401,13 @@ def item_view_counts_stream(lines: DataFrame, out: str, checkpoint: str, state_r
         spark = batch.sparkSession
         carried = store.read_value(spark, "clock", epoch)
         open_counts = store.read_table(spark, "open", epoch, COUNT_STATE_SCHEMA)
-        views = behavior_records(batch).where(F.col("behavior") == F.lit(VIEW))
+        records = behavior_records(batch).withColumn(
+            "_is_view", F.col("behavior") == F.lit(VIEW))
+        views = records if clock_on_all_lines else records.where("_is_view")
         views.persist()
         try:
             clocked = _carried_prior(with_clock(views, ("received_at", "msg_offset")), carried)
+            clocked = clocked.where("_is_view")
             pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("bigint")
             prior_pane = F.floor(F.unix_micros("prior_max") / F.lit(slide_us)).cast("bigint")
             first_i = F.greatest(F.lit(1), F.coalesce(prior_pane - pane + 1, F.lit(1)))
@@ -427,8 +433,11 @@ def item_view_counts_stream(lines: DataFrame, out: str, checkpoint: str, state_r
                 closed = F.col("_end_us") < F.lit(clock)
             done = merged.where(closed).select(
                 "item_id", F.timestamp_micros("_end_us").alias("window_end"), "view_count")
-            write_epoch_output(done if ranked_top is None else hot_items(done, ranked_top),
-                               out, epoch)
+            shaped = done if ranked_top is None else hot_items(done, ranked_top)
+            if emit is None:
+                write_epoch_output(shaped, out, epoch)
+            else:
+                emit(shaped, epoch)
             store.write_table(spark, "open", epoch, merged.where(~closed))
             store.write_value(spark, "clock", epoch, clock)
             merged.unpersist()
@@ -453,6 +462,52 @@ def hot_items_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_epoch_outputs(spark, out, RANKED_SCHEMA)
 
 
+TOP_ITEM_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
+                                T.StructField("item_id", T.LongType()),
+                                T.StructField("view_count", T.LongType())])
+
+
+def hot_item_topic_to_index(lines: DataFrame, rows_out: str, checkpoint: str, state_root: str,
+                            write_index, index: str = "userbehavior"):
+    """Whole job: behaviour lines from a topic to the top item of each sliding hour,
+    indexed as one search document per window.
+
+    Every valid line moves the clock; malformed lines are skipped; a view behind the clock
+    is left out of the windows it closed. Each closed window's top item (ties to the
+    smallest id) becomes a document whose id is the window end, so a replayed batch
+    overwrites instead of duplicating. ``write_index(documents)`` sends the documents, for
+    example ``lambda d: write_documents(d, lambda: http_bulk_sender(hosts))``.
+    """
+    from eventide.operators.ranking import top_1
+    from eventide.plans.hot_items import hot_item_documents
+
+    def emit(closed: DataFrame, epoch: int) -> None:
+        top = top_1(closed, ["window_end"], "view_count", "item_id").select(
+            "window_end", "item_id", "view_count")
+        top.persist()
+        try:
+            write_epoch_output(top, rows_out, epoch)
+            write_index(hot_item_documents(top, index))
+        finally:
+            top.unpersist()
+
+    return item_view_counts_stream(lines, rows_out, checkpoint, state_root,
+                                   emit_at_clock=False, clock_on_all_lines=True, emit=emit)
+
+
+def hot_item_topic_to_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job over the behaviour table; documents go to a folder standing for the
+    index (one file set per batch, keyed by document id)."""
+    out, ckpt, state = _job_paths(spark, "hot_item_topic_to_index")
+
+    def to_folder(documents: DataFrame) -> None:
+        documents.write.mode("append").parquet(f"{out}/index")
+
+    drain(hot_item_topic_to_index(stream_source(spark, tables_dir, "behavior_lines"),
+                                  f"{out}/rows", ckpt, state, to_folder))
+    return read_epoch_outputs(spark, f"{out}/rows", TOP_ITEM_SCHEMA)
+
+
 def late_window_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main output of the continuous late-window job: counts per key and window."""
     from eventide.streaming import keytime_jobs as kj

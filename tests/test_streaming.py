@@ -83,6 +83,11 @@ def test_hot_items_stream_equals_table_job(spark, small_dir, split_dir):
     assert_same_rows(counts, hot_items.item_view_counts_stream_batch(spark, small_dir).toPandas())
 
 
+def test_topic_to_index_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.hot_item_topic_to_index_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, hot_items.hot_item_to_index(spark, small_dir).toPandas())
+
+
 def test_freezing_and_feed_streams_deliver_every_row_once(spark, small_dir, split_dir):
     alerts = jobs.freezing_alerts_stream_query(spark, split_dir).toPandas()
     assert_same_rows(alerts, sensors.freezing_alerts_query(spark, small_dir).toPandas())
