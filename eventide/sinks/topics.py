@@ -25,11 +25,18 @@ def publish_lines(spark: SparkSession, path: str, brokers: str, topic: str) -> N
 
 
 def read_topic(spark: SparkSession, brokers: str, topic: str,
-               starting_offsets: str = "latest") -> DataFrame:
-    """A topic as a stream of text values; starts at ``latest`` when no position is stored."""
+               starting_offsets: str = "latest", with_arrival: bool = False) -> DataFrame:
+    """A topic as a stream of text values; starts at ``latest`` when no position is stored.
+
+    With ``with_arrival`` the message timestamp and offset come along as ``received_at``
+    and ``msg_offset``, the arrival order the event-time jobs replay.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("value").cast("string").alias("value"))
+    cols = [F.col("value").cast("string").alias("value")]
+    if with_arrival:
+        cols += [F.col("timestamp").alias("received_at"), F.col("offset").alias("msg_offset")]
+    return raw.select(*cols)
 
 
 def relay(source: DataFrame, source_topic: str, target_topic: str, brokers: str,
