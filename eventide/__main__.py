@@ -76,7 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_topic(spark, args.brokers, args.topic, with_arrival=True)
         query = hot_item_topic_to_index(
             lines, f"{args.work}/rows", f"{args.work}/checkpoint", f"{args.work}/state",
-            lambda docs: write_documents(docs, lambda: http_bulk_sender(hosts)), args.index)
+            lambda docs, _epoch: write_documents(docs, lambda: http_bulk_sender(hosts)),
+            args.index)
         query.awaitTermination()
     elif args.job == "sensor-upsert":
         from eventide.sinks.jdbc import upsert_latest_stream

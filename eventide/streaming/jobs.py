@@ -475,8 +475,8 @@ def hot_item_topic_to_index(lines: DataFrame, rows_out: str, checkpoint: str, st
     Every valid line moves the clock; malformed lines are skipped; a view behind the clock
     is left out of the windows it closed. Each closed window's top item (ties to the
     smallest id) becomes a document whose id is the window end, so a replayed batch
-    overwrites instead of duplicating. ``write_index(documents)`` sends the documents, for
-    example ``lambda d: write_documents(d, lambda: http_bulk_sender(hosts))``.
+    overwrites instead of duplicating. ``write_index(documents, epoch)`` sends the
+    documents, for example ``lambda d, _: write_documents(d, lambda: http_bulk_sender(hosts))``.
     """
     from eventide.operators.ranking import top_1
     from eventide.plans.hot_items import hot_item_documents
@@ -487,7 +487,7 @@ def hot_item_topic_to_index(lines: DataFrame, rows_out: str, checkpoint: str, st
         top.persist()
         try:
             write_epoch_output(top, rows_out, epoch)
-            write_index(hot_item_documents(top, index))
+            write_index(hot_item_documents(top, index), epoch)
         finally:
             top.unpersist()
 
@@ -497,11 +497,11 @@ def hot_item_topic_to_index(lines: DataFrame, rows_out: str, checkpoint: str, st
 
 def hot_item_topic_to_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the job over the behaviour table; documents go to a folder standing for the
-    index (one file set per batch, keyed by document id)."""
+    index (one file set per batch, replaced when the batch is replayed)."""
     out, ckpt, state = _job_paths(spark, "hot_item_topic_to_index")
 
-    def to_folder(documents: DataFrame) -> None:
-        documents.write.mode("append").parquet(f"{out}/index")
+    def to_folder(documents: DataFrame, epoch: int) -> None:
+        write_epoch_output(documents, f"{out}/index", epoch)
 
     drain(hot_item_topic_to_index(stream_source(spark, tables_dir, "behavior_lines"),
                                   f"{out}/rows", ckpt, state, to_folder))
