@@ -155,3 +155,28 @@ def test_relay_refuses_its_own_topic():
 
     with pytest.raises(ValueError):
         check_relay_topics("behavior", "behavior")
+
+
+def test_replayed_batch_delivers_rows_once(spark, small_dir, split_dir):
+    """Forget the last committed batch, as after a crash between writing and committing:
+    the restarted query replays it and must end with the same rows, none twice."""
+    from eventide.streaming import keytime_jobs as kj
+
+    root = tempfile.mkdtemp(prefix="eventide-replay-")
+    out, ckpt, state = (os.path.join(root, d) for d in ("out", "ckpt", "state"))
+
+    def run():
+        source = jobs.stream_source(spark, split_dir, "keytime_lines")
+        jobs.drain(kj.lateness_firings_stream(source, out, ckpt, state))
+
+    run()
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    run()
+    kj.finish_lateness_firings(spark, out, state)
+    assert_same_rows(kj.read_firings(spark, out).toPandas(),
+                     keytime.allowed_lateness_firings_query(spark, small_dir).toPandas())
