@@ -62,7 +62,7 @@ def ingest_behavior_lines_query(spark: SparkSession, tables_dir: str) -> DataFra
     return valid
 
 
-def behavior_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def behavior_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that do not parse, unchanged, with their offsets."""
     _, rejected = split_valid(parse_behavior(_lines(spark, tables_dir)), BEHAVIOR_COLUMNS,
                               ["msg_offset", "value", "received_at"])
@@ -375,3 +375,9 @@ FROM records GROUP BY user_id, item_id, category_id, behavior, ts
 """
 
 BEHAVIOR_FILE_TO_TOPIC_SQL = "SELECT value FROM behavior_lines"
+
+# Lines the strict parse rejects, unchanged (arrival times as naive UTC).
+BEHAVIOR_QUARANTINE_SQL = BEHAVIOR_PARSE_SQL + """
+SELECT msg_offset, value, timezone('UTC', received_at) AS received_at FROM behavior_lines
+WHERE msg_offset NOT IN (SELECT msg_offset FROM records)
+"""

@@ -49,7 +49,8 @@ def ingest_key_time_lines_query(spark: SparkSession, tables_dir: str) -> DataFra
     return valid
 
 
-def key_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_time_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Socket lines that do not parse, unchanged, with their line numbers."""
     _, rejected = split_valid(_parsed(spark, tables_dir), KEY_TIME_COLUMNS,
                               ["line_no", "value", "received_at"])
     return rejected
@@ -192,3 +193,8 @@ SELECT key, make_timestamp(end_s * 1000000) AS window_end,
        n + k AS row_count, (CASE WHEN n > 0 THEN 1 ELSE 0 END) + k > 1 AS is_update
 FROM late
 """
+
+KEY_TIME_QUARANTINE_SQL = KEY_TIME_CLOCK_SQL + """
+SELECT line_no, value, timezone('UTC', received_at) AS received_at FROM keytime_lines
+WHERE line_no NOT IN (SELECT line_no FROM records)
+"""

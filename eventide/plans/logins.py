@@ -32,7 +32,7 @@ def ingest_login_events_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return keep_where(parsed_logins(spark, tables_dir), F.col("valid"), LOGIN_COLUMNS)
 
 
-def login_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def login_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events whose time does not parse, unchanged."""
     raw = ["event_id", "user_id", "ip", "event_type", "event_time", "received_at"]
     return keep_where(parsed_logins(spark, tables_dir), ~F.col("valid"), raw)
@@ -120,3 +120,8 @@ SELECT user_id, count(*) AS matches,
        min(first_time) AS first_match, max(last_time) AS last_match
 FROM m GROUP BY user_id
 """.format(matches=LOGIN_FAIL_SEQUENCE_SQL)
+
+LOGIN_QUARANTINE_SQL = LOGIN_PARSE_SQL + """
+SELECT event_id, user_id, ip, event_type, event_time, timezone('UTC', received_at) AS received_at
+FROM distinct_events WHERE event_id NOT IN (SELECT event_id FROM valid)
+"""

@@ -31,18 +31,18 @@ def test_view_counts_sum_to_twelve_per_view(spark, small_dir):
 def test_every_line_is_parsed_or_quarantined_once(spark, small_dir):
     total = spark.read.parquet(f"{small_dir}/behavior_lines.parquet").count()
     valid = hot_items.ingest_behavior_lines_query(spark, small_dir)
-    rejected = hot_items.behavior_quarantine(spark, small_dir)
+    rejected = hot_items.behavior_quarantine_query(spark, small_dir)
     assert valid.count() + rejected.count() == total
     assert valid.join(rejected, "msg_offset").count() == 0
     lines = spark.read.parquet(f"{small_dir}/keytime_lines.parquet").count()
     assert (keytime.ingest_key_time_lines_query(spark, small_dir).count()
-            + keytime.key_time_quarantine(spark, small_dir).count()) == lines
+            + keytime.key_time_quarantine_query(spark, small_dir).count()) == lines
 
 
 def test_login_events_appear_once_parsed_or_quarantined(spark, small_dir):
     ids = spark.read.parquet(f"{small_dir}/login_events.parquet").select("event_id").distinct()
     valid = logins.ingest_login_events_query(spark, small_dir).select("event_id")
-    rejected = logins.login_quarantine(spark, small_dir).select("event_id")
+    rejected = logins.login_quarantine_query(spark, small_dir).select("event_id")
     assert valid.count() + rejected.count() == ids.count()
     assert valid.unionByName(rejected).distinct().count() == ids.count()
 
