@@ -105,6 +105,22 @@ def split_valid(parsed: DataFrame, columns: list[str],
             keep_where(parsed, ~F.col("valid"), raw_columns))
 
 
+def store_parsed(parsed: DataFrame, columns: list[str], raw_columns: list[str],
+                 table_path: str, quarantine_path: str) -> None:
+    """Write typed valid rows to ``table_path`` and rejected rows, unchanged, to
+    ``quarantine_path``. The parsed frame is persisted so both writes share one scan and
+    one parse (spilling to disk when it does not fit in memory)."""
+    from pyspark import StorageLevel
+
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejected = split_valid(parsed, columns, raw_columns)
+        valid.write.mode("overwrite").parquet(table_path)
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
 def behavior_records(lines: DataFrame) -> DataFrame:
     """Valid behaviour records; the offset and arrival time are kept when the input has
     them (plain text lines have neither)."""

@@ -125,6 +125,25 @@ def topic_relay_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("value string").parquet(out)
 
 
+def key_time_ingest_stream(lines: DataFrame, out: str, quarantine_out: str, checkpoint: str):
+    """Parse socket lines as they arrive: typed rows to ``out``, rejected lines unchanged
+    (with their line numbers) to ``quarantine_out``, both from one parse of each batch."""
+    from eventide.operators.ingest import KEY_TIME_COLUMNS, parse_key_time, split_valid
+
+    def route(batch: DataFrame, epoch: int) -> None:
+        parsed = parse_key_time(batch)
+        parsed.persist()
+        try:
+            valid, rejected = split_valid(parsed, KEY_TIME_COLUMNS,
+                                          ["line_no", "value", "received_at"])
+            write_epoch_output(valid, out, epoch)
+            write_epoch_output(rejected, quarantine_out, epoch)
+        finally:
+            parsed.unpersist()
+
+    return lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).start()
+
+
 def keyed_min_max_updates(values: DataFrame, out: str, checkpoint: str):
     """Keyed minimum and maximum as an update changelog: each micro-batch emits the keys
     whose result it changed, tagged with the batch."""

@@ -95,3 +95,45 @@ def test_upsert_is_idempotent(spark, small_dir):
     jdbc.upsert_latest_batch(spark, readings, url, delivery.TARGET_TABLE, props)
     twice = sorted(spark.read.jdbc(url, delivery.TARGET_TABLE, properties=props).collect())
     assert once == twice
+
+
+def test_loading_lines_again_adds_no_rows(spark, small_dir):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="eventide-load-")
+    lines = spark.read.parquet(f"{small_dir}/behavior_lines.parquet")
+    table, quarantine = f"{root}/records", f"{root}/quarantine"
+    hot_items.load_distinct_behavior(spark, lines, table, quarantine)
+    first = spark.read.parquet(table).count()
+    hot_items.load_distinct_behavior(spark, lines, table, quarantine)
+    assert spark.read.parquet(table).count() == first
+    assert first == hot_items.behavior_dedup_ingest_query(spark, small_dir).count()
+
+
+def test_parsed_rows_and_quarantine_are_stored_from_one_parse(spark, small_dir):
+    import tempfile
+
+    from eventide.operators.ingest import BEHAVIOR_COLUMNS, parse_behavior, store_parsed
+
+    root = tempfile.mkdtemp(prefix="eventide-store-")
+    lines = spark.read.parquet(f"{small_dir}/behavior_lines.parquet")
+    store_parsed(parse_behavior(lines), BEHAVIOR_COLUMNS, ["msg_offset", "value"],
+                 f"{root}/records", f"{root}/quarantine")
+    assert (spark.read.parquet(f"{root}/records").count()
+            + spark.read.parquet(f"{root}/quarantine").count()) == lines.count()
+
+
+def test_key_time_ingest_stream_routes_every_line_once(spark, small_dir):
+    import os
+    import tempfile
+
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-ingest-")
+    source = jobs.stream_source(spark, small_dir, "keytime_lines")
+    jobs.drain(jobs.key_time_ingest_stream(source, f"{root}/valid", f"{root}/quarantine",
+                                           os.path.join(root, "ckpt")))
+    valid = spark.read.parquet(f"{root}/valid").drop("epoch")
+    assert valid.count() == keytime.ingest_key_time_lines_query(spark, small_dir).count()
+    assert (valid.count() + spark.read.parquet(f"{root}/quarantine").count()
+            == spark.read.parquet(f"{small_dir}/keytime_lines.parquet").count())
