@@ -149,6 +149,20 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value
         "_inside", "_before")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Each running value reads its input twice (in-bucket window and per-bucket summary), so
+    chaining several re-computes everything upstream; a checkpoint between them bounds the
+    work to one computation of the input. The copy is reliable: a lost executor re-reads
+    it instead of recomputing the lineage.
+    """
+    from eventide.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_prior_max(df: DataFrame, time_col: str, order_cols: Sequence[str], value: str,
                      out: str = "prior_max", inclusive: bool = False,
                      rows_per_bucket: int = ROWS_PER_BUCKET,

@@ -24,6 +24,7 @@ from eventide.operators.alerts import (
 )
 from eventide.operators.early_firing import early_firing_counts
 from eventide.operators.gating import gate
+from eventide.operators.ordering import materialize
 from eventide.operators.lateness import PRIOR, with_clock
 from eventide.operators.windows import window_aggregate
 from eventide.session import ensure_utc
@@ -247,7 +248,7 @@ def sensor_alert_summary_query(spark: SparkSession, tables_dir: str) -> DataFram
     joined pairwise.
     """
     readings = readings_table(spark, tables_dir)
-    prev = with_previous(readings, "id", ARRIVAL, "temperature")
+    prev = materialize(with_previous(readings, "id", ARRIVAL, "temperature"))
     jumps = jumps_from(prev, "temperature", JUMP_THRESHOLD)
     rising = rising_runs(readings, "id", ARRIVAL, "temperature", with_prev=prev).select(
         "id", F.explode("_alarms").alias("_a"))
