@@ -31,7 +31,7 @@ from eventide.llm.words import distinct_shingles, mix
 #: Counters of how often shingles occur, kept per hash bucket: a table of fixed size.
 LEVEL_BITS = 18
 #: Lists of up to so many sets give all their pairs; longer ones give a star.
-SHORT_LIST = 12
+SHORT_LIST = 24
 #: Scanning the inverted list of one shingle costs as much as so many subset keys.
 LIST_COST = 10
 POSTINGS_PER_BUCKET = 1_500_000
@@ -145,8 +145,9 @@ def _postings(levels: np.ndarray, buckets: int, percent: int, boundary: int):
 def candidates(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[np.ndarray, ...]:
     """(a, b, shared keys, keys they must share) from one bucket's postings.
 
-    Short lists give their pairs. Long lists, and all lists of subset keys, give a star whose
-    links need no further keys.
+    Short lists give their pairs. Long lists, and all lists of subset keys, give a star, whose
+    links need no further keys. Each set also comes with itself and with how many of its keys
+    any other set has: a set that shares too few has no partner, whatever stars it is in.
     """
     order = np.lexsort((sets, keys))
     keys, sets, needs = keys[order], sets[order], needs[order]
@@ -159,6 +160,8 @@ def candidates(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[n
     star = (size > SHORT_LIST) | (needs == 0)
     at = np.flatnonzero(star & (size > 1) & (start != np.arange(len(keys))))
     out = [(sets[start[at]], sets[at], np.zeros(len(at), np.int32))]
+    at = np.flatnonzero(size > 1)
+    out.append((sets[at], sets[at], needs[at]))
     pairs = np.flatnonzero(~star & (size > 1))
     for step in range(1, SHORT_LIST):
         at = pairs[pairs + step < start[pairs] + size[pairs]]
@@ -288,7 +291,9 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     pairs = (postings.repartition(buckets, "bucket").sortWithinPartitions("bucket")
              .mapInArrow(_scan_lists, "a long, b long, shared int, need int"))
     edges = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
-    blocks = saved(_families(classes, edges.filter("shared >= need").select("a", "b")))
+    edges = saved(edges.filter("shared >= need"))
+    partnered = edges.filter("a = b").select("b")
+    blocks = saved(_families(classes, edges.filter("a <> b").select("a", "b").join(partnered, "b", "left_semi")))
 
     meeting = texts.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block")
     links = meeting.mapInArrow(_check_families(percent), "a long, b long")

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eventide.llm.components import saved, written
 from eventide.llm.words import word_counts
@@ -129,7 +130,7 @@ def route(capacity: dict[tuple[str, int], float], once: dict[str, float], quota:
     return {key: flow.room[e ^ 1] for key, e in used.items()}
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _size(text: pa.Array) -> pa.Array:
     return pa.array(word_counts(text))
 
