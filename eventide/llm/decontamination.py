@@ -49,7 +49,7 @@ def _filter_of(runs: DataFrame) -> np.ndarray:
         yield pa.record_batch([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
 
     tables = runs.mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
-    return tables.treeReduce(np.bitwise_or)
+    return tables.treeAggregate(np.zeros(1 << FILTER_BITS - 3, np.uint8), np.bitwise_or, np.bitwise_or)
 
 
 def _shared_parts(marked: np.ndarray):

@@ -35,6 +35,8 @@ SHORT_LIST = 24
 #: Scanning the inverted list of one shingle costs as much as so many subset keys.
 LIST_COST = 10
 POSTINGS_PER_BUCKET = 1_500_000
+#: In a family, shingles of up to so many sets are counted by pairs.
+FEW_SETS = 32
 #: Sets that one block of a family holds at most, and their shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
 
@@ -206,11 +208,23 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     row, column = row[kept], number[column[kept]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((n, n), np.float32)
-    width = max(64, min(4096, 4_000_000 // n))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [low, low + width])
-        part = np.zeros((n, min(width, int(column[-1]) + 1 - low)), np.float32)
+    # Shingles of few sets are counted pair by pair, those of many by a matrix product.
+    few = uses[uses > 1][column] <= FEW_SETS if len(column) else np.empty(0, bool)
+    counts = np.zeros(n * n, np.float32)
+    rare_row, rare_column = row[few].astype(np.int64), column[few]
+    for step in range(1, min(n, FEW_SETS)):
+        at = np.flatnonzero(rare_column[step:] == rare_column[:-step])
+        if not len(at):
+            break
+        pair, times = np.unique(rare_row[at] * n + rare_row[at + step], return_counts=True)
+        counts[pair] += times
+    shared = counts.reshape(n, n)
+    shared += shared.T.copy()
+    row, column = row[~few], column[~few]
+    column = np.cumsum(np.concatenate([[0], column[1:] != column[:-1]])) if len(column) else column
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [low, low + 2048])
+        part = np.zeros((n, int(column[b - 1]) + 1 - low), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         shared += part @ part.T
     linked = shared * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
@@ -280,7 +294,8 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     described = found.filter("counters IS NULL").drop("counters")
     classes = saved(described.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("rep")))
     counters = (found.filter("counters IS NOT NULL").select("counters").rdd
-                .map(lambda row: np.frombuffer(row[0], np.int64)).treeReduce(np.add))
+                .map(lambda row: np.frombuffer(row[0], np.int64))
+                .treeAggregate(np.zeros(1 << LEVEL_BITS, np.int64), np.add, np.add))
     levels = np.log2(counters + 1).astype(np.uint64)
     total = int(counters.sum())
 
