@@ -23,8 +23,9 @@ from eventide.operators.ingest import (
 )
 from eventide.operators.ranking import ranking_report, top_1, top_n
 from eventide.operators.windows import window_aggregate
+from eventide.session import checkpoint_root, ensure_utc, read_if_present, scratch_path
+from eventide.sinks.console import print_texts
 from eventide.sources.tables import read_table
-from eventide.session import ensure_utc
 
 WINDOW = "1 hour"
 SLIDE = "5 minutes"
@@ -266,10 +267,9 @@ def hot_item_documents(top: DataFrame, index: str = "userbehavior") -> DataFrame
 def behavior_dedup(lines: DataFrame) -> DataFrame:
     """Distinct behaviour records with the first offset and number of copies.
 
-    A line is its offset, so lines loaded twice are counted once; copies are valid lines
-    that agree in every field. One aggregate with map-side combining.
+    Copies are valid lines that agree in every field; offsets never repeat. One aggregate with map-side combining.
     """
-    records = behavior_records(lines.dropDuplicates(["msg_offset"]))
+    records = behavior_records(lines)
     return (records.groupBy("user_id", "item_id", "category_id", "behavior", "ts")
             .agg(F.min("msg_offset").alias("first_offset"),
                  F.count(F.lit(1)).alias("copies")))
@@ -281,40 +281,57 @@ def behavior_dedup_ingest_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: str,
                            quarantine_path: str) -> None:
-    """Write distinct records partitioned by event date, and rejected lines aside.
+    """Add distinct records to a table partitioned by event date, and rejected lines aside.
 
-    Partitions are overwritten dynamically: re-running on lines already loaded rewrites
-    the same partitions with the same rows and adds none.
+    Records keep the offsets of all their copies, so lines that are loaded again change
+    nothing, and later loads add to what earlier ones stored. Only the dates that the lines
+    touch are read and rewritten.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (behavior_dedup(lines).withColumn("event_date", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
-    (keep_where(parse_behavior(lines), ~F.col("valid"), ["msg_offset", "value"])
-     .write.mode("overwrite").parquet(quarantine_path))
-
-
-def hot_items_file_job(spark: SparkSession, input_path: str, report_path: str | None = None,
-                       window: str = WINDOW, slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
-    """Whole job: a behaviour log text file to ranked hot items and one report per window.
-
-    Malformed lines are skipped without failing the job. Reports go to ``report_path`` as
-    text (one block per window end), or to the console when it is None. Returns the ranked
-    rows (window_end, rank, item_id, view_count).
+    key = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    fresh = (behavior_records(lines).groupBy(*key).agg(F.collect_set("msg_offset").alias("offsets"))
+             .withColumn("event_date", F.to_date("ts")))
+    stored = read_if_present(spark, table_path, fresh.schema)
+    dates = fresh.select("event_date").distinct()
+    merged = (stored.join(dates, "event_date", "left_semi").select(fresh.columns).union(fresh)
+              .groupBy("event_date", *key)
+              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("offsets")))
+    checkpoint_root(spark)  # the rewritten partitions are also read, so finish reading first
+    (merged.select(*key, "offsets", F.element_at("offsets", 1).alias("first_offset"),
+                   F.size("offsets").cast("bigint").alias("copies"), "event_date").checkpoint()
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(table_path))
+    rejected = keep_where(parse_behavior(lines), ~F.col("valid"), ["msg_offset", "value"])
+    known = read_if_present(spark, quarantine_path, rejected.schema).select("msg_offset")
+    rejected.join(known, "msg_offset", "left_anti").write.mode("append").parquet(quarantine_path)
+
+
+def report_hot_items(lines: DataFrame, report_path: str | None = None, window: str = WINDOW,
+                     slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
+    """Rank the hot items of raw log lines and deliver one report per window end.
+
+    Malformed lines are skipped. Reports go to ``report_path`` as text, or to the console
+    when it is None. Returns the ranked rows (window_end, rank, item_id, view_count).
     """
-    ensure_utc(spark)
-    lines = spark.read.text(input_path)
     ranked = hot_items(item_view_counts(page_views(lines), window, slide), n)
-    reports = ranking_report(ranked, "window_end", "rank", "item_id", "view_count")
+    reports = (ranking_report(ranked, "window_end", "rank", "item_id", "view_count")
+               .orderBy("window_end").select("report"))
     if report_path is None:
-        reports.orderBy("window_end").select("report").show(truncate=False)
+        print_texts(reports)
     else:
-        reports.orderBy("window_end").select("report").write.mode("overwrite").text(report_path)
+        reports.write.mode("overwrite").text(report_path)
     return ranked
 
 
+def hot_items_file_job(spark: SparkSession, input_path: str, report_path: str | None = None,
+                       window: str = WINDOW, slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
+    """Whole job: a behaviour log text file to ranked hot items and one report per window."""
+    ensure_utc(spark)
+    return report_hot_items(spark.read.text(input_path), report_path, window, slide, n)
+
+
 def hot_items_file_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The file job's ranked rows, with the log lines taken from the behaviour table."""
-    return hot_items(item_view_counts(page_views(_lines(spark, tables_dir))))
+    """Write the reports of the behaviour table's lines and return their ranked rows."""
+    return report_hot_items(_lines(spark, tables_dir), scratch_path(spark, "hot_items_reports"))
 
 
 def behavior_file_payload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,8 +77,9 @@ def freezing_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _exact_sum(col: str) -> F.Column:
-    # Temperatures have two decimals: summing them as decimals is exact.
-    return F.col(col).cast("decimal(18,2)")
+    # Decimal sums do not depend on the order of rows; 15 places keep all that a double
+    # holds of a temperature.
+    return F.col(col).cast("decimal(33,15)")
 
 
 def tumbling_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,6 +80,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, or no rows where nothing was written yet, on any store."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")

@@ -38,13 +38,15 @@ EARLIEST = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """One table as a stream. A folder table streams its files; a single-file table streams
-    that file from its folder."""
+    that file from its folder. A micro-batch takes all files that are there, or at most
+    ``max_files_per_trigger``."""
     ensure_utc(spark)
     path = table_path(tables_dir, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path))
@@ -308,7 +310,7 @@ def jump_alerts_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WINDOW_STATE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("_end", T.LongType()),
-    T.StructField("reading_count", T.LongType()), T.StructField("_sum", T.DecimalType(28, 2)),
+    T.StructField("reading_count", T.LongType()), T.StructField("_sum", T.DecimalType(38, 15)),
     T.StructField("_n", T.LongType()), T.StructField("min_temp", T.DoubleType()),
     T.StructField("max_temp", T.DoubleType())])
 WINDOW_STATS_SCHEMA = T.StructType([
@@ -345,13 +347,13 @@ def sensor_window_stats_stream(readings: DataFrame, out: str, checkpoint: str,
                 F.col("prior_ms").isNull() | (F.col("prior_ms") < F.col("_end") + (delay_ms - 1)))
             fresh = kept.groupBy("id", "_end").agg(
                 F.count(F.lit(1)).alias("reading_count"),
-                F.sum(F.col("temperature").cast("decimal(18,2)")).cast("decimal(28,2)")
+                F.sum(F.col("temperature").cast("decimal(33,15)")).cast("decimal(38,15)")
                 .alias("_sum"),
                 F.count("temperature").alias("_n"), F.min("temperature").alias("min_temp"),
                 F.max("temperature").alias("max_temp"))
             merged = fresh.unionByName(open_windows).groupBy("id", "_end").agg(
                 F.sum("reading_count").alias("reading_count"),
-                F.sum("_sum").cast("decimal(28,2)").alias("_sum"),
+                F.sum("_sum").cast("decimal(38,15)").alias("_sum"),
                 F.sum("_n").alias("_n"), F.min("min_temp").alias("min_temp"),
                 F.max("max_temp").alias("max_temp"))
             merged.persist()

@@ -11,12 +11,11 @@ and replaces its own earlier outputs, so every row is delivered exactly once eve
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventide.session import local_path
+from eventide.session import read_if_present
 
 
 class EpochStore:
@@ -99,6 +98,4 @@ def write_epoch_output(df: DataFrame, root: str, epoch: int) -> None:
 def read_epoch_outputs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All epochs' rows of one output, without the epoch column."""
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    if not os.path.exists(local_path(root)) and root.startswith(("/", "file:")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(root).drop("epoch")
+    return read_if_present(spark, root, full).drop("epoch")

@@ -110,6 +110,40 @@ def test_loading_lines_again_adds_no_rows(spark, small_dir):
     assert first == hot_items.behavior_dedup_ingest_query(spark, small_dir).count()
 
 
+def test_later_loads_keep_what_earlier_ones_stored(spark, tmp_path):
+    # Made-up log lines: two loads on one date, each with a rejected line.
+    loads = [[(1, "1,10,5,pv,1714953600"), (2, "bad")], [(3, "2,10,5,pv,1714953601"), (4, "worse"), (5, "1,10,5,pv,1714953600")]]
+    table, quarantine = str(tmp_path / "records"), str(tmp_path / "quarantine")
+    for rows in [*loads, loads[1], loads[0]]:
+        lines = spark.createDataFrame(rows, "msg_offset long, value string")
+        hot_items.load_distinct_behavior(spark, lines, table, quarantine)
+    stored = spark.read.parquet(table).select("user_id", "first_offset", "copies").collect()
+    assert sorted(map(tuple, stored)) == [(1, 1, 2), (2, 3, 1)]
+    assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == [(2, "bad"), (4, "worse")]
+
+
+def test_console_report_has_every_window(spark, capsys):
+    # Made-up views over two hours: each 5-minute window end gets a report.
+    rows = [(i, f"1,10,5,pv,{1714953600 + 300 * i}") for i in range(24)]
+    lines = spark.createDataFrame(rows, "msg_offset long, value string")
+    ranked = hot_items.report_hot_items(lines)
+    windows = ranked.select("window_end").distinct().count()
+    assert windows == 35
+    assert capsys.readouterr().out.count("10") >= windows
+
+
+def test_mean_keeps_all_decimals(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from eventide.plans import sensors
+
+    at = datetime(2024, 5, 6, 8, tzinfo=timezone.utc)
+    spark.createDataFrame([(1, "s", 0, 1.005, at), (2, "s", 1, 1.006, at)],
+                          "seq long, id string, ts_ms long, temperature double, received_at timestamp"
+                          ).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert sensors.tumbling_avg_query(spark, str(tmp_path)).first().avg_temp == 1.0055
+
+
 def test_parsed_rows_and_quarantine_are_stored_from_one_parse(spark, small_dir):
     import tempfile
 
