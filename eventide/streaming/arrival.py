@@ -1,0 +1,52 @@
+"""Processes the rows of a stream in arrival order, whatever files or batches bring them.
+
+Rows wait until the newest arrival time seen is ``delay`` past their own; by then all earlier
+rows are taken to be there. Rows that come even later go to a late output. A bounded input
+ends with :func:`release`, which hands over what still waits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventide.streaming.state import EpochStore, write_epoch_output
+
+Process = Callable[[DataFrame, int], None]
+
+
+def in_arrival_order(process: Process, schema: T.StructType, state_root: str, late_out: str,
+                     delay_s: int) -> Process:
+    """A ``foreachBatch`` function that calls ``process`` with the rows that are safe."""
+    store = EpochStore(state_root)
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        passed = store.read_value(spark, "passed", epoch)
+        arrival = F.unix_micros("received_at")
+        batch = batch.select(*schema.names)
+        batch.persist()
+        newest = batch.agg(F.max(arrival)).first()[0]
+        safe = max((t for t in (passed, newest and newest - delay_s * 1_000_000)
+                    if t is not None), default=None)
+        late = F.lit(False) if passed is None else arrival < F.lit(passed)
+        write_epoch_output(batch.where(late), late_out, epoch)
+        rows = store.read_table(spark, "held", epoch, schema).unionByName(batch.where(~late))
+        ready = F.lit(False) if safe is None else F.coalesce(arrival < F.lit(safe), F.lit(True))
+        process(rows.where(ready), epoch)
+        store.write_table(spark, "held", epoch, rows.where(~ready))
+        store.write_value(spark, "passed", epoch, safe)
+        batch.unpersist()
+
+    return run
+
+
+def release(spark: SparkSession, process: Process, schema: T.StructType, state_root: str) -> None:
+    """Process the rows that still wait at the end of a bounded input."""
+    store = EpochStore(state_root)
+    last = store.last_epoch(spark, "held")
+    if last is not None:
+        process(store.read_table(spark, "held", last + 1, schema), last + 1)

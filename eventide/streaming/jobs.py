@@ -31,6 +31,7 @@ from eventide.plans.sensors import typed_readings
 from eventide.session import ensure_utc, scratch_path
 from eventide.sinks.topics import check_relay_topics, value_only
 from eventide.sources.tables import SCHEMAS, table_path
+from eventide.streaming.arrival import in_arrival_order, release
 from eventide.streaming.state import EpochStore, read_epoch_outputs, write_epoch_output
 
 # Marks a carried state row as older than any real arrival.
@@ -257,6 +258,10 @@ def late_rows_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_epoch_outputs(spark, f"{out}/late", LATE_ROWS_SCHEMA))
 
 
+READING_SCHEMA = T.StructType([SCHEMAS["sensor_readings"][c]
+                               for c in ("seq", "id", "temperature", "received_at")])
+#: How long readings wait for others that arrived before them.
+ARRIVAL_DELAY_S = 3600
 LAST_VALUE_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
                                   T.StructField("temperature", T.DoubleType())])
 ALERT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
@@ -265,9 +270,8 @@ ALERT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                              T.StructField("delta", T.DoubleType())])
 
 
-def jump_alerts_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
-                       threshold: float = 1.7):
-    """Jump alerts with each sensor's last value carried across batches.
+def jump_alerts_batch(out: str, state_root: str, threshold: float = 1.7):
+    """Jump alerts of rows given in arrival order, each sensor's last value carried over.
 
     The carried values enter each batch as rows older than any arrival, so the batch
     operator sees them as each sensor's previous reading.
@@ -297,14 +301,32 @@ def jump_alerts_stream(readings: DataFrame, out: str, checkpoint: str, state_roo
         finally:
             both.unpersist()
 
+    return process
+
+
+def jump_alerts_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
+                       threshold: float = 1.7, delay_s: int = ARRIVAL_DELAY_S):
+    """Jump alerts of a stream, the same whatever batches bring the readings.
+
+    Readings wait for ``delay_s``; later ones go to ``late`` beside the state.
+    :func:`finish_jump_alerts` ends a bounded input.
+    """
+    process = in_arrival_order(jump_alerts_batch(out, state_root, threshold), READING_SCHEMA,
+                               state_root, f"{state_root}/late", delay_s)
     return (readings.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).start())
 
 
+def finish_jump_alerts(spark: SparkSession, out: str, state_root: str,
+                       threshold: float = 1.7) -> None:
+    release(spark, jump_alerts_batch(out, state_root, threshold), READING_SCHEMA, state_root)
+
+
 def jump_alerts_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt, state = _job_paths(spark, "jump_alerts_stream")
     drain(jump_alerts_stream(stream_source(spark, tables_dir, "sensor_readings"), out, ckpt,
                              state))
+    finish_jump_alerts(spark, out, state)
     return read_epoch_outputs(spark, out, ALERT_SCHEMA)
 
 
@@ -567,6 +589,7 @@ def rising_alarms_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     out, ckpt, state = _job_paths(spark, "rising_alarms_stream")
     drain(sj.rising_alarms_stream(stream_source(spark, tables_dir, "sensor_readings"),
                                   out, ckpt, state))
+    sj.finish_rising_alarms(spark, out, state)
     return sj.read_alarms(spark, out)
 
 
@@ -587,4 +610,5 @@ def control_gate_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame
     inputs = sj.tagged_gate_inputs(stream_source(spark, tables_dir, "sensor_readings"),
                                    stream_source(spark, tables_dir, "gate_commands"))
     drain(sj.control_gate_stream(inputs, out, ckpt, state))
+    sj.finish_control_gate(spark, out, state)
     return sj.read_passed(spark, out)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.alerts import rising_runs
 from eventide.operators.windows import duration_micros
+from eventide.streaming.arrival import in_arrival_order, release
 from eventide.streaming.state import EpochStore, read_epoch_outputs, write_epoch_output
 
 SLOTS = T.StructType([T.StructField("id", T.StringType()), T.StructField("_start", T.LongType()),
@@ -145,10 +146,10 @@ def _replayed_state(state: DataFrame, hold_us: int) -> DataFrame:
     return plain.unionByName(before).unionByName(rise)
 
 
-def rising_alarms_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
-                         hold_us: int = 1_000_000):
-    """Sustained-rise alarms with each sensor's previous value and pending timer carried
-    across batches. A timer fires once any reading at or after its due time has arrived."""
+def rising_alarms_batch(out: str, state_root: str, hold_us: int = 1_000_000):
+    """Sustained-rise alarms of rows given in arrival order, each sensor's previous value and
+    pending timer carried over. A timer fires once any reading at or after its due time has
+    arrived."""
     store = EpochStore(state_root)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -172,9 +173,26 @@ def rising_alarms_stream(readings: DataFrame, out: str, checkpoint: str, state_r
         finally:
             both.unpersist()
 
+    return process
+
+
+def rising_alarms_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
+                         hold_us: int = 1_000_000, delay_s: int = 3600):
+    """Sustained-rise alarms of a stream, the same whatever batches bring the readings.
+
+    Readings wait for ``delay_s``; later ones go to ``late`` beside the state.
+    :func:`finish_rising_alarms` ends a bounded input.
+    """
+    process = in_arrival_order(rising_alarms_batch(out, state_root, hold_us), ORDERED_READINGS,
+                               state_root, f"{state_root}/late", delay_s)
     return readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
 
 
+def finish_rising_alarms(spark: SparkSession, out: str, state_root: str,
+                         hold_us: int = 1_000_000) -> None:
+    release(spark, rising_alarms_batch(out, state_root, hold_us), ORDERED_READINGS, state_root)
+
+
 def read_alarms(spark: SparkSession, out: str) -> DataFrame:
     return read_epoch_outputs(spark, out, ALARMS)
 
@@ -183,6 +201,9 @@ def read_ticks(spark: SparkSession, out: str) -> DataFrame:
     return read_epoch_outputs(spark, out, TICKS)
 
 
+ORDERED_READINGS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                                 T.StructField("temperature", T.DoubleType()),
+                                 T.StructField("received_at", T.TimestampType())])
 GATE_EVENTS = T.StructType([T.StructField("_key", T.StringType()),
                             T.StructField("_t", T.LongType()),
                             T.StructField("_prio", T.IntegerType())])
@@ -207,14 +228,12 @@ def tagged_gate_inputs(readings: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root: str,
-                        retention_ms: int = 2 * 3600 * 1000):
+                        delay_ms: int = 3600 * 1000):
     """Let readings through while their sensor's gate is open.
 
-    Each reading is decided when it arrives, against every command received so far, so a
-    quiet command stream holds nothing back (a command must arrive before the readings it
-    opens the gate for). Gate events are carried between batches; events older than
-    ``retention_ms`` behind the clock collapse into each sensor's last such event, which
-    still decides readings up to that lateness.
+    A reading is decided once the newest command is ``delay_ms`` past its time, against every
+    command received by then; until that it waits. All gate events are kept, since a reading
+    may be of any age. :func:`finish_control_gate` ends a bounded input.
     """
     from eventide.operators.gating import apply_gate, gate_events
 
@@ -222,32 +241,39 @@ def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        carried = store.read_value(spark, "clock", epoch)
-        events = store.read_table(spark, "events", epoch, GATE_EVENTS)
+        passed = store.read_value(spark, "passed", epoch)
         batch.persist()
         try:
             commands = batch.where(F.col("_kind") == "command")
-            readings = batch.where(F.col("_kind") == "reading").select(*PASSED.names)
-            all_events = events.unionByName(gate_events(commands))
-            all_events.persist()
-            write_epoch_output(apply_gate(readings, all_events), out, epoch)
-            batch_max = batch.agg(F.max(F.coalesce("ts_ms", "issued_ms"))).first()[0]
-            values = [v for v in (carried, batch_max) if v is not None]
-            clock = max(values) if values else None
-            if clock is not None:
-                horizon = F.lit(clock - retention_ms)
-                recent = all_events.where(F.col("_t") >= horizon)
-                last_old = (all_events.where(F.col("_t") < horizon).groupBy("_key")
-                            .agg(F.max(F.struct("_t", "_prio")).alias("_e"))
-                            .select("_key", "_e._t", "_e._prio"))
-                all_events = recent.unionByName(last_old)
-            store.write_table(spark, "events", epoch, all_events)
-            store.write_value(spark, "clock", epoch, clock)
+            newest = commands.agg(F.max("issued_ms")).first()[0]
+            passed = max((t for t in (passed, newest and newest - delay_ms) if t is not None),
+                         default=None)
+            readings = store.read_table(spark, "held", epoch, PASSED).unionByName(
+                batch.where(F.col("_kind") == "reading").select(*PASSED.names))
+            events = store.read_table(spark, "events", epoch, GATE_EVENTS).unionByName(
+                gate_events(commands))
+            ready = F.lit(False) if passed is None else F.coalesce(F.col("ts_ms") < F.lit(passed), F.lit(True))
+            write_epoch_output(apply_gate(readings.where(ready), events), out, epoch)
+            store.write_table(spark, "events", epoch, events)
+            store.write_table(spark, "held", epoch, readings.where(~ready))
+            store.write_value(spark, "passed", epoch, passed)
         finally:
             batch.unpersist()
 
     return inputs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
 
 
+def finish_control_gate(spark: SparkSession, out: str, state_root: str) -> None:
+    """Decide the readings that still wait, now that no more commands come."""
+    from eventide.operators.gating import apply_gate
+
+    store = EpochStore(state_root)
+    last = store.last_epoch(spark, "held")
+    if last is not None:
+        write_epoch_output(apply_gate(store.read_table(spark, "held", last + 1, PASSED),
+                                      store.read_table(spark, "events", last + 1, GATE_EVENTS)),
+                           out, last + 1)
+
+
 def read_passed(spark: SparkSession, out: str) -> DataFrame:
     return read_epoch_outputs(spark, out, PASSED)

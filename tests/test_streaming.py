@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import partial
 
 import duckdb
 import pytest
 from conftest import assert_same_rows
 
 from eventide.plans import hot_items, keytime, logins, sensors
-from eventide.streaming import jobs
+from eventide.streaming import jobs, sensor_jobs
 from eventide.streaming.state import read_epoch_outputs
 
 ORDER = {"keytime_lines": "received_at, line_no", "sensor_readings": "received_at, seq",
@@ -61,6 +62,48 @@ def split_dir(small_dir):
     return root
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Spread every table over several micro-batches."""
+    monkeypatch.setattr(jobs, "stream_source", partial(jobs.stream_source, max_files_per_trigger=1))
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(small_dir):
+    """Files whose arrival times overlap, the newest rows first and the commands last."""
+    root = tempfile.mkdtemp(prefix="eventide-shuffled-")
+    con = duckdb.connect()
+    for table, key, first in (("sensor_readings", "(hash(seq) % 2) + (received_at < TIMESTAMPTZ '2024-05-06 09:00:00Z')::INT", 1),
+                              ("gate_commands", "cmd_id % 2", 9)):
+        os.makedirs(os.path.join(root, f"{table}.parquet"))
+        for p in range(3):
+            path = os.path.join(root, f"{table}.parquet", f"part-{p}.parquet")
+            con.execute(f"COPY (SELECT * FROM '{small_dir}/{table}.parquet' WHERE {key} = {p}) TO '{path}' (FORMAT parquet)")
+            os.utime(path, (1_700_000_000 + first + p, 1_700_000_000 + first + p))
+    return root
+
+
+def test_alerts_do_not_depend_on_file_order(spark, small_dir, shuffled_dir, tmp_path):
+    for start, finish, read, table_job in (
+            (jobs.jump_alerts_stream, jobs.finish_jump_alerts, lambda s, o: read_epoch_outputs(s, o, jobs.ALERT_SCHEMA), sensors.jump_alerts_query),
+            (sensor_jobs.rising_alarms_stream, sensor_jobs.finish_rising_alarms, sensor_jobs.read_alarms, sensors.rising_alarms_query)):
+        out, ckpt, state = (str(tmp_path / start.__name__ / x) for x in ("out", "ckpt", "state"))
+        jobs.drain(start(jobs.stream_source(spark, shuffled_dir, "sensor_readings"), out, ckpt, state, delay_s=3 * 3600))
+        finish(spark, out, state)
+        assert_same_rows(read(spark, out).toPandas(), table_job(spark, small_dir).toPandas())
+
+
+def test_rows_beyond_the_delay_go_to_the_late_output(spark, shuffled_dir, tmp_path):
+    out, ckpt, state = (str(tmp_path / x) for x in ("out", "ckpt", "state"))
+    jobs.drain(jobs.jump_alerts_stream(jobs.stream_source(spark, shuffled_dir, "sensor_readings"), out, ckpt, state, delay_s=60))
+    assert read_epoch_outputs(spark, f"{state}/late", jobs.READING_SCHEMA).count() > 0
+
+
+def test_gate_waits_for_commands_that_come_later(spark, small_dir, shuffled_dir):
+    streamed = jobs.control_gate_stream_query(spark, shuffled_dir).toPandas()
+    assert_same_rows(streamed, sensors.control_gate_query(spark, small_dir).toPandas())
+
+
 def test_late_rows_stream_equals_table_job(spark, small_dir, split_dir):
     streamed = jobs.late_rows_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed, keytime.late_rows_query(spark, small_dir).toPandas())
