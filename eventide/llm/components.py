@@ -32,25 +32,23 @@ def written(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest node it reaches.
 
-    Alternates two steps until no edge changes: every node links its larger neighbours to
-    its smallest one, then its smaller neighbours and itself. The edges end as stars around
-    the smallest node of each component. Both steps keep the number of edges, and a node
-    with very many neighbours is only ever grouped by a minimum. Loops and repeated edges are
-    harmless; edges with a null end are left out.
+    Alternates two steps until all components are stars around their smallest node: every
+    node links its larger neighbours to its smallest one, then its smaller neighbours and
+    itself. Both steps keep the number of edges, and a node with very many neighbours is only
+    ever grouped by a minimum and counts. Loops and repeated edges are harmless; edges with a
+    null end are left out.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = saved(edges.filter("a > b").distinct())
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
-        large = saved(both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count_if(F.col("b") < F.col("a")).alias("smaller"),
+                                               F.count("*").alias("all")))
+        # In a star, a node has either one smaller neighbour and no other, or only larger ones.
+        if lowest.filter("smaller > 0 AND all > 1").isEmpty():
+            return lowest.select(F.col("a").alias("node"), F.col("low").alias("component"))
+        large = saved(both.join(lowest.select("a", "low"), "a").filter("b > a")
+                        .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         lowest = saved(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(lowest, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(small.union(lowest).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())

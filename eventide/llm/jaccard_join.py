@@ -267,7 +267,7 @@ def _check_families(percent: int):
 
 def _families(classes: DataFrame, edges: DataFrame) -> DataFrame:
     """(doc_id, block) of the classes that have candidates: the blocks in which they meet."""
-    family = saved(connected_components(edges))
+    family = connected_components(edges)
     members = saved(classes.filter("n > 0").join(family, F.col("key") == F.col("node")).select("component", "rep", "n"))
     weights = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
@@ -312,7 +312,7 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     meeting = texts.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block")
     links = meeting.mapInArrow(_check_families(percent), "a long, b long")
-    groups = saved(connected_components(links))
+    groups = connected_components(links)
     labels = saved(classes.join(groups, F.col("rep") == F.col("node"), "left")
                    .select("key", "key2", F.coalesce("component", "rep").alias("component_id")))
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
