@@ -24,7 +24,7 @@ from eventide.operators.windows import duration_micros
 
 def consecutive_matches(events: DataFrame, key: str, time_col: str, tiebreak: str,
                         step: Column, n: int = 3, within: str = "10 seconds",
-                        carry: Sequence[str] = (), bucket: str = "1 hour") -> DataFrame:
+                        carry: Sequence[str] = (), bucket: str = "2 minutes") -> DataFrame:
     """One row per match: key, then for step i (1-based) ``{c}_{i}`` for each carried
     column plus ``time_i`` and ``id_i`` (the tiebreak column). ``step`` is a Boolean column
     every event of the match must satisfy (null counts as false); the bound is strict:

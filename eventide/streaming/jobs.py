@@ -563,6 +563,27 @@ def late_window_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key", "window_end", "row_count")
 
 
+def watermarked_counts_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per key and five-second window behind a ten-second watermark, from a stream."""
+    from eventide.streaming import keytime_jobs as kj
+
+    out, ckpt, state = _job_paths(spark, "watermarked_counts")
+    drain(kj.late_window_stream(stream_source(spark, tables_dir, "keytime_lines"), f"{out}/main",
+                                f"{out}/late", ckpt, state, "5 seconds", "10 seconds"))
+    kj.finish_late_windows(spark, f"{out}/main", state)
+    return read_epoch_outputs(spark, f"{out}/main", kj.OPEN_COUNTS)
+
+
+def sql_tumbling_count_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per sensor and ten-second window, counted by SQL over the live stream."""
+    from eventide.streaming import sql_jobs
+
+    out, ckpt, state = _job_paths(spark, "sql_tumbling_count")
+    drain(sql_jobs.sql_tumbling_count_stream(stream_source(spark, tables_dir, "sensor_readings"),
+                                             out, ckpt, state))
+    return read_epoch_outputs(spark, out, sql_jobs.CHANGELOG)
+
+
 def allowed_lateness_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.streaming import keytime_jobs as kj
 

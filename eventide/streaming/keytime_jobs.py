@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ingest import key_time_records
-from eventide.operators.lateness import window_end_of, with_clock
+from eventide.operators.lateness import window_closed_flag, window_end_of, with_clock
 from eventide.operators.windows import duration_micros
 from eventide.streaming.state import EpochStore, read_epoch_outputs, write_epoch_output
 
@@ -47,11 +47,12 @@ def _new_clock(valid: DataFrame, carried_us: int | None) -> int | None:
 
 
 def late_window_stream(lines: DataFrame, main_out: str, late_out: str, checkpoint: str,
-                       state_root: str, size: str = "10 seconds"):
-    """Ten-second window counts per key; a line whose window an earlier line (any key) had
-    already passed goes to the late sink. Windows are appended once the clock passes their
-    end, when no later line can join them."""
+                       state_root: str, size: str = "10 seconds", delay: str = "1 ms"):
+    """Window counts per key behind a watermark ``delay`` after the highest time of any key;
+    a line whose window had closed when it arrived goes to the late sink. Windows are
+    appended once the watermark closes them, when no later line can join them."""
     store = EpochStore(state_root)
+    margin_us = duration_micros(delay) - 1000
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -60,7 +61,7 @@ def late_window_stream(lines: DataFrame, main_out: str, late_out: str, checkpoin
         valid, clocked = _clocked(batch, carried)
         try:
             routed = clocked.withColumn("window_end", window_end_of("ts", size)).withColumn(
-                "_late", F.coalesce(F.col("prior_max") >= F.col("window_end"), F.lit(False)))
+                "_late", window_closed_flag(size, delay))
             routed.persist()
             write_epoch_output(routed.where("_late").select(*LATE_LINES.names), late_out, epoch)
             counts = (routed.where(~F.col("_late")).groupBy("key", "window_end")
@@ -70,7 +71,7 @@ def late_window_stream(lines: DataFrame, main_out: str, late_out: str, checkpoin
             counts.persist()
             clock = _new_clock(valid, carried)
             closed = F.lit(False) if clock is None else \
-                F.unix_micros("window_end") <= F.lit(clock)
+                F.unix_micros("window_end") + F.lit(margin_us) <= F.lit(clock)
             write_epoch_output(counts.where(closed), main_out, epoch)
             store.write_table(spark, "open", epoch, counts.where(~closed))
             store.write_value(spark, "clock", epoch, clock)

@@ -143,6 +143,16 @@ def test_late_window_stream_equals_table_job(spark, small_dir, split_dir):
     assert_same_rows(streamed, keytime.late_window_counts_query(spark, small_dir).toPandas())
 
 
+def test_watermarked_counts_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.watermarked_counts_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, keytime.watermarked_counts_query(spark, small_dir).toPandas())
+
+
+def test_sql_over_the_live_stream_equals_table_job(spark, small_dir, split_dir):
+    streamed = jobs.sql_tumbling_count_stream_query(spark, split_dir).toPandas()
+    assert_same_rows(streamed, sensors.sql_tumbling_count_query(spark, small_dir).toPandas())
+
+
 def test_allowed_lateness_stream_equals_table_job(spark, small_dir, split_dir):
     streamed = jobs.allowed_lateness_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed,
