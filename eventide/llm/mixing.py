@@ -9,10 +9,9 @@ take per pattern and source; seeded documents then make up that number.
 
 from __future__ import annotations
 
-from collections import deque
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -24,9 +23,6 @@ from eventide.llm.words import word_counts
 WEIGHTS = (5, 2, 1)
 #: No document is taken more often than this.
 MOST_REPEATS = 3
-#: The largest patterns that the flow tells apart; documents of any other pattern flow as if
-#: their text were in their own source only. Bounds what reaches Spark's driver.
-PATTERNS = 2000
 #: Documents are drawn in so many steps; within the step that meets the target, one by one.
 STEPS = 1024
 
@@ -49,85 +45,101 @@ def targets(sizes: list[int], weights: list[float], most: int = MOST_REPEATS) ->
 
 
 class Flow:
-    """Successive cheapest paths over a network with real capacities."""
-
-    def __init__(self, nodes: int):
-        self.edges: list[list[int]] = [[] for _ in range(nodes)]
-        self.to: list[int] = []
-        self.room: list[float] = []
-        self.cost: list[int] = []
-
-    def add(self, a: int, b: int, room: float, cost: int = 0) -> int:
-        for start, end, free, price in ((a, b, room, cost), (b, a, 0.0, -cost)):
-            self.edges[start].append(len(self.to))
-            self.to.append(end)
-            self.room.append(free)
-            self.cost.append(price)
-        return len(self.to) - 2
-
-    def _levels(self, start: int) -> list[float]:
-        """Cheapest cost to every node (Bellman-Ford with a queue)."""
-        cost = [float("inf")] * len(self.edges)
-        cost[start], queue, waiting = 0, deque([start]), {start}
-        while queue:
-            node = queue.popleft()
-            waiting.discard(node)
-            for e in self.edges[node]:
-                if self.room[e] > 1e-6 and cost[node] + self.cost[e] < cost[self.to[e]]:
-                    cost[self.to[e]] = cost[node] + self.cost[e]
-                    if self.to[e] not in waiting:
-                        waiting.add(self.to[e])
-                        queue.append(self.to[e])
-        return cost
-
-    def run(self, start: int, end: int) -> None:
-        """Send as much as possible at the least cost, all cheapest paths before dearer ones."""
-        while (cost := self._levels(start))[end] < float("inf"):
-            while path := self._path(start, end, cost):
-                step = min(self.room[e] for e in path)
-                for e in path:
-                    self.room[e] -= step
-                    self.room[e ^ 1] += step
-
-    def _path(self, start: int, end: int, cost: list[float]) -> list[int]:
-        """A path of fewest edges among the cheapest ones, or none."""
-        came, queue = {start: -1}, deque([start])
-        while queue and end not in came:
-            node = queue.popleft()
-            for e in self.edges[node]:
-                if self.room[e] > 1e-6 and self.to[e] not in came and cost[node] + self.cost[e] == cost[self.to[e]]:
-                    came[self.to[e]] = e
-                    queue.append(self.to[e])
-        path = []
-        while end in came and end != start:
-            path.append(came[end])
-            end = self.to[came[end] ^ 1]
-        return path
-
+    """Sends words from patterns through sources to their targets, in whole words.
 
-def route(capacity: dict[tuple[str, int], float], once: dict[str, float], quota: list[float], most: int = MOST_REPEATS) -> dict[tuple[str, int], float]:
-    """Words to take per (pattern, source).
+    Entry ``i`` says that ``source[i]`` can still take ``room[i]`` words of ``pattern[i]``. All
+    patterns that lead from one source to another are moved at once, so the number of steps
+    depends on the sources and hardly on the patterns.
+    """
 
-    ``capacity`` has the words that a pattern's documents have in a source, ``once`` the words
-    of its distinct texts, ``quota`` the target of each source.
+    def __init__(self, pattern: np.ndarray, source: np.ndarray, room: np.ndarray, quota: np.ndarray):
+        self.pattern, self.source, self.room, self.open = pattern, source, room.copy(), quota.copy()
+        self.sent = np.zeros_like(room)
+        patterns = int(pattern.max(initial=-1)) + 1
+        self.supply, self._entry = np.zeros(patterns, np.int64), np.full(patterns, -1)
+        order = np.argsort(source, kind="stable")
+        self._of = np.split(order, np.searchsorted(source[order], np.arange(1, len(quota))))
+
+    def run(self) -> None:
+        """Send as much of the supply as possible."""
+        while path := self._path():
+            hops = list(zip(path, path[1:]))
+            into = self._of[path[0]]
+            fresh = np.minimum(self.supply[self.pattern[into]], self.room[into])
+            words = min([fresh.sum(), self.open[path[-1]], *(self._between(*hop)[2].sum() for hop in hops)])
+            # From the end backwards, so that each step only makes room for the one before.
+            for hop in reversed(hops):
+                left, right, most = self._between(*hop)
+                moved = self._first(most, words)
+                self._send(left, -moved)
+                self._send(right, moved)
+            fresh = self._first(fresh, words)
+            self._send(into, fresh)
+            self.supply[self.pattern[into]] -= fresh
+            self.open[path[-1]] -= words
+
+    def _send(self, entries: np.ndarray, words: np.ndarray) -> None:
+        self.sent[entries] += words
+        self.room[entries] -= words
+
+    @staticmethod
+    def _first(most: np.ndarray, words: int) -> np.ndarray:
+        """``words`` in all, taken from the first entries that have any."""
+        return np.clip(words - (np.cumsum(most) - most), 0, most)
+
+    def _between(self, a: int, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entries in source ``a``, those of the same patterns in ``b``, and the words that can move over."""
+        self._entry[self.pattern[self._of[a]]] = self._of[a]
+        left = self._entry[self.pattern[self._of[b]]]
+        self._entry[self.pattern[self._of[a]]] = -1
+        left, right = left[left >= 0], self._of[b][left >= 0]
+        return left, right, np.minimum(self.sent[left], self.room[right])
+
+    def _path(self) -> list[int]:
+        """The fewest sources that lead from a pattern with supply to an open target, or none."""
+        came = np.full(len(self.open), -2)  # the source before; -1 for none, -2 where not reached
+        through = np.where(self.supply > 0, -1, -2)  # the same for patterns
+        while True:
+            free = (self.room > 0) & (through[self.pattern] > -2) & (came[self.source] == -2)
+            reached = np.unique(self.source[free])
+            if not len(reached):
+                return []
+            came[self.source[free]] = through[self.pattern[free]]
+            if (ends := reached[self.open[reached] > 0]).size:
+                path = [int(ends[0])]
+                while came[path[-1]] >= 0:
+                    path.append(int(came[path[-1]]))
+                return path[::-1]
+            back = (self.sent > 0) & np.isin(self.source, reached) & (through[self.pattern] == -2)
+            through[self.pattern[back]] = self.source[back]
+
+
+def route_words(pattern: np.ndarray, source: np.ndarray, words: np.ndarray, once: np.ndarray, quota: list[float],
+                most: int = MOST_REPEATS) -> np.ndarray:
+    """Words to take of each entry: the ``words`` that the documents of a pattern have in a source.
+
+    Patterns and sources are numbers from 0. ``once`` has the words of each pattern's distinct
+    texts, ``quota`` the target of each source.
     """
-    patterns = {name: i for i, name in enumerate(once)}
-    start, end, first = len(patterns) + len(quota), len(patterns) + len(quota) + 1, len(patterns)
-    flow, total = Flow(end + 1), dict.fromkeys(once, 0.0)
-    for (name, _), words in capacity.items():
-        total[name] += most * words
-    for name, i in patterns.items():
-        # The first use of each text is free, the next costs 1, and so on; beyond some uses
-        # (only texts with very many copies get there) the cost stays level.
-        for cost in range(most + 1):
-            room = min(once[name], total[name]) if cost < most else total[name]
-            flow.add(start, i, room, cost)
-            total[name] -= room
-    used = {(name, source): flow.add(patterns[name], first + source, most * words) for (name, source), words in capacity.items()}
-    for source, words in enumerate(quota):
-        flow.add(first + source, end, words)
-    flow.run(start, end)
-    return {key: flow.room[e ^ 1] for key, e in used.items()}
+    flow = Flow(pattern, source, most * words, np.rint(quota).astype(np.int64))
+    total = np.zeros(len(once), np.int64)
+    np.add.at(total, pattern, most * words)
+    # The first use of each text is free, the next costs 1, and so on; beyond some uses (only
+    # texts with very many copies get there) the cost stays level. Cheaper uses all go first.
+    for cost in range(most + 1):
+        supply = np.minimum(once, total) if cost < most else total
+        total = total - supply
+        flow.supply += supply
+        flow.run()
+    return flow.sent
+
+
+def route(capacity: dict[tuple[str, int], float], once: dict[str, float], quota: list[float], most: int = MOST_REPEATS) -> dict[tuple[str, int], float]:
+    """``route_words`` for named patterns: words to take per (pattern, source)."""
+    number = {name: i for i, name in enumerate(once)}
+    sent = route_words(np.array([number[name] for name, _ in capacity], np.int64), np.array([source for _, source in capacity], np.int64),
+                       np.array(list(capacity.values()), np.int64), np.array(list(once.values()), np.int64), quota, most)
+    return dict(zip(capacity, sent.astype(float).tolist()))
 
 
 @F.arrow_udf(LongType())
@@ -157,21 +169,19 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
     # A text that only one source has belongs to that source's own pattern.
     shared = saved(named.groupBy("content").agg(F.array_sort(F.collect_set("number")).alias("members"), F.max("size").alias("once"))
                    .filter(F.size("members") > 1))
-    pattern = F.array_join(F.col("members"), " ")
-    largest = written(shared.groupBy(pattern.alias("pattern")).agg(F.sum("once").alias("once"))
-                      .orderBy(F.desc("once"), "pattern").limit(PATTERNS))
-    known = saved(shared.select("content", pattern.alias("pattern")).join(largest.select("pattern"), "pattern"))
-    placed = saved(named.join(known, "content", "left").withColumn("pattern", F.coalesce("pattern", F.col("number").cast("string")))
+    shared = shared.select("content", "once", F.array_join("members", " ").alias("pattern"))
+    placed = saved(named.join(shared.select("content", "pattern"), "content", "left")
+                   .withColumn("pattern", F.coalesce("pattern", F.col("number").cast("string")))
                    .withColumn("draw", F.xxhash64("doc_id", "content", F.lit(seed))))
 
-    held = placed.groupBy("pattern", "number").agg(F.sum("size").alias("words")).collect()
-    once = {r.pattern: float(r.once) for r in largest.collect()}
-    once |= {r.pattern: float(r.words) for r in held if " " not in r.pattern}
-    capacity = {(r.pattern, r.number): float(r.words) for r in sorted(held)}
-    flow = route(capacity, once, quota, most)
-    plan = written(spark.createDataFrame(
-        [(*key, *(divmod(flow[key], words) if words else (0.0, 0.0))) for key, words in capacity.items()],
-        "pattern string, number int, every double, more double"))
+    once = shared.groupBy("pattern").agg(F.sum("once").alias("once"))
+    held = (placed.groupBy("pattern", "number").agg(F.sum("size").alias("words")).join(once, "pattern", "left")
+            .withColumn("once", F.coalesce("once", "words")).toArrow().sort_by([("pattern", "ascending"), ("number", "ascending")]))
+    number, words, each = (held[name].to_numpy().astype(np.int64) for name in ("number", "words", "once"))
+    _, first, pattern = np.unique(pc.rank(held["pattern"], tiebreaker="min").to_numpy(), return_index=True, return_inverse=True)
+    every, more = np.divmod(route_words(pattern, number, words, each[first], quota, most), np.maximum(words, 1))
+    plan = pa.table({"pattern": held["pattern"], "number": held["number"], "every": every.astype(float), "more": more.astype(float)})
+    plan = written(spark.createDataFrame(plan, "pattern string, number int, every double, more double"))
     return _draw(placed.join(plan, ["pattern", "number"]))
 
 

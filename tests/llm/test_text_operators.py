@@ -147,3 +147,13 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 60
         assert all(r.taken <= 3 * r.size for r in own)
     assert mixing.mix_sources(table.limit(0)).count() == 0
+
+
+def test_every_shared_text_is_known_as_shared(spark):
+    # 2,600 texts, each in another three of 26 sources: all are needed three times on average.
+    rows = [(f"text {i} of three", source) for i, group in enumerate(itertools.combinations("abcdefghijklmnopqrstuvwxyz", 3)) for source in group]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    uses = dict.fromkeys((text for text, _ in rows), 0)
+    for row in mixing.mix_sources(table).collect():
+        uses[rows[row.doc_id][0]] += row.repeats
+    assert sum(n == 3 for n in uses.values()) > 0.97 * len(uses)
