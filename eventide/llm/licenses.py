@@ -43,7 +43,8 @@ EXCEPTION_GAIN = 0.2
 STRENGTH = {"OR": 1, "AND": 2, "WITH": 3}
 
 _WORDS = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_TAGGED = re.compile(r"SPDX-License-Identifier\W*?:?[ \t]*([^\r\n]*)", re.IGNORECASE)
+_TAG = re.compile(r"SPDX-License-Identifier", re.IGNORECASE)
+_LINE = re.compile(r"[^\r\n]*")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 
 
@@ -128,8 +129,9 @@ def scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
             base.add(label)
             starts.append(joined.count(" ", 0, end - len(phrase)) - 1)
     if tagged:
-        for expression in _TAGGED.findall(text.decode("utf-8", "replace")):
-            names, own = evaluate(postfix(expression))
+        # An expression ends with its line or before the next tag.
+        for behind in _TAG.split(text.decode("utf-8", "replace"))[1:]:
+            names, own = evaluate(postfix(_LINE.match(behind)[0]))
             labels |= names
             score = min(score, own)
     return (len(found), len(starts), min(starts, default=None), max(starts, default=None),

@@ -53,6 +53,14 @@ def test_licence_expressions():
     assert licenses.postfix("(MIT OR") == []
 
 
+def test_every_identifier_of_a_line_counts(spark):
+    # Made-up pages, the first without line breaks.
+    rows = [(1, "/* SPDX-License-Identifier: MIT */ a() /* SPDX-License-Identifier: GPL-3.0 OR ISC */ b() // spdx-license-identifier: AGPL-3.0"),
+            (2, "SPDX-License-Identifier: MIT OR\nGPL-3.0")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in got} == {1: ("agpl-3.0,gpl-3.0,isc,mit", 0.3), 2: ("mit", 1.0)}
+
+
 def brute_tiles(text: list[int], other: list[int], least: int) -> int:
     """Greedy tiling by trying every pair of starts."""
     free, free_other = [True] * len(text), [x != 0 for x in other]
