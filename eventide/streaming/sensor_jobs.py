@@ -210,6 +210,9 @@ GATE_EVENTS = T.StructType([T.StructField("_key", T.StringType()),
 PASSED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
                        T.StructField("ts_ms", T.LongType()),
                        T.StructField("temperature", T.DoubleType())])
+COMMANDS = T.StructType([T.StructField("sensor_id", T.StringType()),
+                         T.StructField("duration_ms", T.LongType()),
+                         T.StructField("issued_ms", T.LongType())])
 
 
 def tagged_gate_inputs(readings: DataFrame, commands: DataFrame) -> DataFrame:
@@ -228,12 +231,15 @@ def tagged_gate_inputs(readings: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root: str,
-                        delay_ms: int = 3600 * 1000):
+                        delay_ms: int | None = None):
     """Let readings through while their sensor's gate is open.
 
-    A reading is decided once the newest command is ``delay_ms`` past its time, against every
-    command received by then; until that it waits. All gate events are kept, since a reading
-    may be of any age. :func:`finish_control_gate` ends a bounded input.
+    On a bounded input all readings wait for :func:`finish_control_gate`, since a command for
+    any of them may be in the last file. An endless input needs ``delay_ms``: a reading is then
+    decided once the newest command is that far past its time, against every command received
+    by then. Commands that come even later go to ``late`` beside the state, and open the gate
+    only for readings that still wait. All gate events are kept, since a reading may be of any
+    age.
     """
     from eventide.operators.gating import apply_gate, gate_events
 
@@ -245,9 +251,12 @@ def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root
         batch.persist()
         try:
             commands = batch.where(F.col("_kind") == "command")
-            newest = commands.agg(F.max("issued_ms")).first()[0]
-            passed = max((t for t in (passed, newest and newest - delay_ms) if t is not None),
-                         default=None)
+            late = F.lit(False) if passed is None else F.col("issued_ms") < F.lit(passed)
+            write_epoch_output(commands.where(late).select(*COMMANDS.names), f"{state_root}/late", epoch)
+            if delay_ms is not None:
+                newest = commands.agg(F.max("issued_ms")).first()[0]
+                passed = max((t for t in (passed, newest and newest - delay_ms) if t is not None),
+                             default=None)
             readings = store.read_table(spark, "held", epoch, PASSED).unionByName(
                 batch.where(F.col("_kind") == "reading").select(*PASSED.names))
             events = store.read_table(spark, "events", epoch, GATE_EVENTS).unionByName(

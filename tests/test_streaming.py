@@ -8,8 +8,11 @@ import tempfile
 from functools import partial
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventide.plans import hot_items, keytime, logins, sensors
 from eventide.streaming import jobs, sensor_jobs
@@ -104,6 +107,27 @@ def test_gate_waits_for_commands_that_come_later(spark, small_dir, shuffled_dir)
     assert_same_rows(streamed, sensors.control_gate_query(spark, small_dir).toPandas())
 
 
+@pytest.mark.parametrize("delay_ms, passed, late", [(None, [1], []), (3600_000, [], [("a", 3600_000, 0)])])
+def test_gate_command_in_a_later_file(spark, tmp_path, delay_ms, passed, late):
+    # Made-up input: the second file opens the gate for a reading of the first, whose own
+    # command is two hours newer.
+    reading = {"_kind": "reading", "seq": 1, "id": "a", "ts_ms": 1800_000, "temperature": 20.0}
+    command = {"_kind": "command", "sensor_id": "a", "duration_ms": 3600_000, "issued_ms": 0}
+    commands = "sensor_id string, duration_ms long, issued_ms long"
+    schema = sensor_jobs.tagged_gate_inputs(spark.createDataFrame([], sensor_jobs.PASSED), spark.createDataFrame([], commands)).schema
+    (tmp_path / "in").mkdir()
+    for i, rows in enumerate([[reading, command | {"sensor_id": "b", "issued_ms": 7200_000}], [command]]):
+        path = tmp_path / "in" / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt, state = (str(tmp_path / x) for x in ("out", "ckpt", "state"))
+    inputs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    jobs.drain(sensor_jobs.control_gate_stream(inputs, out, ckpt, state, **({} if delay_ms is None else {"delay_ms": delay_ms})))
+    sensor_jobs.finish_control_gate(spark, out, state)
+    assert [r.seq for r in sensor_jobs.read_passed(spark, out).collect()] == passed
+    assert list(map(tuple, read_epoch_outputs(spark, f"{state}/late", spark.createDataFrame([], commands).schema).collect())) == late
+
+
 def test_late_rows_stream_equals_table_job(spark, small_dir, split_dir):
     streamed = jobs.late_rows_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed, keytime.late_rows_query(spark, small_dir).toPandas())
