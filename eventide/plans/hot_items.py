@@ -23,7 +23,7 @@ from eventide.operators.ingest import (
 )
 from eventide.operators.ranking import ranking_report, top_1, top_n
 from eventide.operators.windows import window_aggregate
-from eventide.session import checkpoint_root, ensure_utc, read_if_present, scratch_path
+from eventide.session import ensure_utc, read_if_present, scratch_path
 from eventide.sinks.console import print_texts
 from eventide.sources.tables import read_table
 
@@ -283,21 +283,24 @@ def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: st
                            quarantine_path: str) -> None:
     """Add distinct records to a table partitioned by event date, and rejected lines aside.
 
-    Records keep the offsets of all their copies, so lines that are loaded again change
-    nothing, and later loads add to what earlier ones stored. Only the dates that the lines
-    touch are read and rewritten.
+    Loaded lines are kept one row each beside the table, in a folder named like it with
+    ``_lines`` behind. Lines that are loaded again change nothing, later loads add to what
+    earlier ones stored, and a load that broke off is made good by repeating it. Only the
+    dates that the lines touch are counted and rewritten.
     """
     key = ["user_id", "item_id", "category_id", "behavior", "ts"]
-    fresh = (behavior_records(lines).groupBy(*key).agg(F.collect_set("msg_offset").alias("offsets"))
-             .withColumn("event_date", F.to_date("ts")))
-    stored = read_if_present(spark, table_path, fresh.schema)
+    fresh = behavior_records(lines).select("msg_offset", *key, F.to_date("ts").alias("event_date")).distinct()
     dates = fresh.select("event_date").distinct()
-    merged = (stored.join(dates, "event_date", "left_semi").select(fresh.columns).union(fresh)
-              .groupBy("event_date", *key)
-              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("offsets")))
-    checkpoint_root(spark)  # the rewritten partitions are also read, so finish reading first
-    (merged.select(*key, "offsets", F.element_at("offsets", 1).alias("first_offset"),
-                   F.size("offsets").cast("bigint").alias("copies"), "event_date").checkpoint()
+    lines_path = f"{table_path.rstrip('/')}_lines"
+
+    def loaded() -> DataFrame:
+        return read_if_present(spark, lines_path, fresh.schema).join(dates, "event_date", "left_semi")
+
+    (fresh.join(loaded().select("event_date", "msg_offset"), ["event_date", "msg_offset"], "left_anti")
+     .write.mode("append").partitionBy("event_date").parquet(lines_path))
+    (loaded().groupBy(*key, "event_date")
+     .agg(F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
+     .select(*key, "first_offset", "copies", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(table_path))
     rejected = keep_where(parse_behavior(lines), ~F.col("valid"), ["msg_offset", "value"])

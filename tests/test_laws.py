@@ -119,6 +119,9 @@ def test_later_loads_keep_what_earlier_ones_stored(spark, tmp_path):
         hot_items.load_distinct_behavior(spark, lines, table, quarantine)
     stored = spark.read.parquet(table).select("user_id", "first_offset", "copies").collect()
     assert sorted(map(tuple, stored)) == [(1, 1, 2), (2, 3, 1)]
+    # However often a record is repeated, no row grows with its copies.
+    assert not [kind for _, kind in spark.read.parquet(table).dtypes if kind.startswith("array")]
+    assert sorted(r.msg_offset for r in spark.read.parquet(f"{table}_lines").collect()) == [1, 3, 5]
     assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == [(2, "bad"), (4, "worse")]
 
 
