@@ -51,7 +51,8 @@ def profiles(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for chunk in chunks(column):
         offsets = chunk.offsets.tolist()
         data = chunk.data.tobytes()
-        texts = [data[a:b].decode("utf-8", "replace").lower() for a, b in zip(offsets, offsets[1:])]
+        # The space ends a text's last word inside its own row.
+        texts = [data[a:b].decode("utf-8", "replace").lower() + " " for a, b in zip(offsets, offsets[1:])]
         symbol = _symbols()[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
         row = np.repeat(np.arange(len(texts)), list(map(len, texts)))
         letter = symbol > 0

@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import decontamination, language_id, licenses, mixing, quality, url_filter, vector_search, warc
@@ -113,6 +114,14 @@ def test_texts_without_letters_or_labels(spark):
     assert language_id.identify_languages(table.limit(0)).count() == 0
 
 
+def test_a_single_letter_has_a_language_whatever_stands_beside_it(spark):
+    rows = [(1, "a", "en"), (2, "1 a", "en"), (3, "the cat", "en"), (4, "é", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in language_id.identify_languages(table).collect()} == {"en"}
+    alone, beside = (list(language_id.profiles(pa.array(texts)))[0][1][-1] for texts in (["- cat"], ["the", "- cat"]))
+    assert alone.any() and (alone == beside).all()
+
+
 def test_quality_of_labelled_documents(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").distinct()
