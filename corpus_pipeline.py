@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table that is written as Parquet and
 read back as the next stage's documents. The stages drop texts in no known language, texts of
-low quality, near duplicates and benchmark leaks, and then mix the sources.
+low quality, near duplicates and benchmark leaks, and then mix the sources. The first stage
+gives every row a key of its own, by which later ones drop rows: ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -18,14 +19,23 @@ from eventide.llm.mixing import mix_sources
 from eventide.llm.quality import keep_good
 
 
+#: The column of row keys between the first stage and the last.
+KEY = "_row"
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped`` (doc_id); those without id stay."""
-    return docs.join(written(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row key is not among the ids of ``dropped``."""
+    return docs.join(written(dropped.select(F.col("doc_id").alias(KEY)).distinct()), KEY, "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in one of the languages that the labelled documents have."""
-    return keep_known_languages(docs)
+    return keep_known_languages(docs).withColumn(KEY, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,16 +46,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id are reduced to one as well.
+    A document without id stays only where its whole group has none.
     """
-    kept = without(docs, similar_groups(docs).filter("doc_id <> component_id"))
-    again = written(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1"))
-    return without(kept, again).union(kept.join(again.select("doc_id"), "doc_id", "left_semi").select(kept.columns).dropDuplicates(["doc_id"]))
+    groups = written(similar_groups(by_key(docs)).select("doc_id", "component_id"))
+    ids = docs.select(F.col(KEY).alias("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", KEY).alias("rank"))
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min("rank")[KEY].alias("doc_id"))
+    return without(docs, groups.join(kept, "doc_id", "left_anti"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark text."""
-    return without(docs, benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    return without(docs, benchmark_leaks(by_key(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
