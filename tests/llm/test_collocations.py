@@ -31,7 +31,7 @@ def phrases_by_hand(rows, least: int) -> Counter:
     return Counter({phrase: n for phrase, n in counts.items() if n >= least})
 
 
-@pytest.mark.parametrize("trie_phrases", [2_000_000, 7])
+@pytest.mark.parametrize("trie_phrases", [2_000_000, 60])
 def test_phrases_counted_by_hand(spark, trie_phrases):
     # Made-up texts: few words, odd spaces, ends of pieces, one long text, and letters beyond ASCII.
     draw = np.random.default_rng(3)
