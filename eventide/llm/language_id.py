@@ -20,8 +20,8 @@ from eventide.llm.words import chunks, mix
 DIMENSIONS = 1024
 #: Letters a to z have a vector each, others share the rest; 0 stands between words.
 SYMBOLS = 64
-#: Texts per language that prototypes are made of at most, and languages that are learned.
-TRAINING_ROWS, LANGUAGES = 3000, 1000
+#: Texts per language that prototypes are made of at most.
+TRAINING_ROWS = 3000
 UNKNOWN = "und"
 #: A text below this cosine to every prototype is in none of the languages.
 LEAST_SCORE = 0.05
@@ -90,11 +90,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def learn_prototypes(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """A unit vector per language of (doc_id, text, lang).
 
-    Uses about ``rows`` texts per language at most, drawn by a hash of their id, and learns the
-    LANGUAGES most frequent values. Each text weighs the same, whatever its length.
+    Uses about ``rows`` texts per language at most, drawn by a hash of their id. Each text
+    weighs the same, whatever its length.
     """
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], int(1_000_000 * min(1.0, rows / r["count"])))])
@@ -165,8 +165,9 @@ def keep_known_languages(documents: DataFrame, least_score: float = LEAST_SCORE)
     prototypes = learn_prototypes(documents)
     if not prototypes:
         return documents
-    found = documents.withColumn("found", language(F.col("text"), prototypes))
-    return found.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_score)).select(documents.columns)
+    # The row stays whole in a column of its own, so that no name can clash.
+    found = documents.select(F.struct("*").alias("row"), language(F.col("text"), prototypes).alias("found"))
+    return found.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*")
 
 
 def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,10 +178,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = TH
 
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``documents`` that score_quality keeps, unchanged."""
-    judged = documents.withColumns({"host": F.col("source"), "section": F.col("lang"),
-                                    "evidence": evidence(F.col("text"), train(documents, labels))})
+    # The row stays whole in a column of its own, so that no name can clash.
+    judged = documents.select(F.struct("*").alias("row"), F.col("source").alias("host"), F.col("lang").alias("section"),
+                              evidence(F.col("text"), train(documents, labels)).alias("evidence"))
     priors = site_priors(judged.select("host", "section", "evidence"))
-    return _joined(judged, priors).filter(F.col("quality") >= threshold).select(documents.columns)
+    return _joined(judged, priors).filter(F.col("quality") >= threshold).select("row.*")
 
 
 def score_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,22 +79,45 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64, kept for the next chunk."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+    """Powers of the hash base and of its inverse modulo 2^64, kept for the next texts unless a word is huge."""
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    made = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        made.append(np.multiply.accumulate(steps, out=steps))
+    if n <= 2 * CHUNK_BYTES:
+        _powers[:] = made
+    return made[0], made[1]
+
+
+def _stretches(value: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a long text at bytes outside words, so that its numbers never stand in memory at once."""
+    start = 0
+    while start < len(value):
+        end = min(start + CHUNK_BYTES, len(value))
+        while end < len(value) and value[end - 1]:
+            gap = np.flatnonzero(value[end:end + CHUNK_BYTES] == 0)
+            end = end + int(gap[0]) + 1 if len(gap) else min(end + CHUNK_BYTES, len(value))
+        yield start, end
+        start = end
 
 
 def words(chunk: Chunk, codes: np.ndarray = SPACED) -> Words:
-    value = codes[chunk.data]
-    n, inside = len(value), value != 0
+    accepted = (codes != 0)[chunk.data]
+    parts = [_words_between(chunk, codes, a, b) for a, b in _stretches(accepted)]
+    hashes, starts, ends = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2)
+    return Words(hashes, np.searchsorted(starts, chunk.offsets), starts, ends)
+
+
+def _words_between(chunk: Chunk, codes: np.ndarray, a: int, b: int) -> tuple[np.ndarray, ...]:
+    value = codes[chunk.data[a:b]]
+    n, inside = b - a, value != 0
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    edges = chunk.offsets[(chunk.offsets > 0) & (chunk.offsets < n)]
+    edges = chunk.offsets[(chunk.offsets > a) & (chunk.offsets < b)] - a
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
@@ -102,8 +125,7 @@ def words(chunk: Chunk, codes: np.ndarray = SPACED) -> Words:
     value *= power[:n]
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(value, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, chunk.offsets), starts, ends)
+    return mix((total[ends] - total[starts]) * inverse[starts]), starts + a, ends + a
 
 
 def shingles(found: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

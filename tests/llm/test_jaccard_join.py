@@ -87,3 +87,11 @@ def test_boundary_and_overlap():
     for m in range(1, 60):
         for n in range(1, 60):
             assert all((100 * c >= 80 * (m + n - c)) == (c >= least_overlap(m, n, 80)) for c in range(min(m, n) + 1))
+
+
+def test_very_common_keys_keep_all_links(spark):
+    # Made-up near copies: one large group, in which each text differs in its last word.
+    common = " ".join(f"w{i}" for i in range(60))
+    table = spark.createDataFrame([(i, f"{common} end{i}") for i in range(300)] + [(i, f"{i} a b c d e f g {i}") for i in range(300, 320)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_groups(table).collect()}
+    assert got == {i: 0 if i < 300 else i for i in range(320)}

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventide.llm import decontamination, language_id, licenses, mixing, quality, url_filter, vector_search, warc
+from eventide.llm import decontamination, language_id, licenses, mixing, quality, url_filter, vector_search, warc, words
 from conftest import assert_same_rows
 
 TABLES = ["documents", "pages", "embeddings"]
@@ -174,3 +174,21 @@ def test_every_shared_text_is_known_as_shared(spark):
     for row in mixing.mix_sources(table).collect():
         uses[rows[row.doc_id][0]] += row.repeats
     assert sum(n == 3 for n in uses.values()) > 0.97 * len(uses)
+
+
+def test_words_of_long_texts_are_those_of_short_ones(monkeypatch):
+    texts = ["ab cd  Ef", "", "x" * 50 + " y", "one two three four five six seven"]
+    column = pa.array([" ".join(texts * 3)] + texts)
+    whole = [words.words(chunk) for chunk in words.chunks(column)]
+    monkeypatch.setattr(words, "CHUNK_BYTES", 16)
+    cut = [words.words(chunk) for chunk in words.chunks(column, 1 << 20)]
+    assert all((a == b).all() for x, y in zip(whole, cut) for a, b in zip(x, y))
+
+
+def test_clashing_columns_pass_the_filters(spark):
+    rows = [(i, "the cat sat on the mat " * 3, "en", "s", f"f{i}", "h", 0.5, 7, "q") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, found string, host string, prior double, evidence int, row string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    kept = quality.keep_good(language_id.keep_known_languages(table), labels)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect())) == rows
