@@ -98,33 +98,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           names=["doc_id", "n", "key", "key2", "counters"])
 
 
-def _thinned(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Turn the long lists of one task into stars, so that very common keys do not gather in one bucket.
-
-    Only a star's centre keeps its posting. The star's links, and each set's link to itself, are
-    written as postings too: one set as the key, the other as the set, and -1 - needs.
-    """
-    order = np.argsort(keys, kind="stable")
-    keys, sets, needs = keys[order], sets[order], needs[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
-    start = np.repeat(starts, sizes)
-    long = np.repeat(sizes > SHORT_LIST, sizes)
-    tips = np.flatnonzero(long & (start != np.arange(len(keys))))
-    members = np.flatnonzero(long)
-    kept = np.ones(len(keys), bool)
-    kept[tips] = False
-    return (np.concatenate([keys[kept], sets[start[tips]].view(np.uint64), sets[members].view(np.uint64)]),
-            np.concatenate([sets[kept], sets[tips], sets[members]]),
-            np.concatenate([needs[kept], np.full(len(tips), -1, np.int32), -1 - needs[members]]).astype(np.int32))
-
-
 def _postings(levels: np.ndarray, buckets: int, percent: int, boundary: int):
     """A function from texts to their candidate keys, dealt to ``buckets``."""
 
     def flush(keys, sets, needs):
         sizes = list(map(len, needs))
-        keys, sets, needs = _thinned(np.concatenate(keys), np.repeat(np.array(sets, np.int64), sizes), np.concatenate(needs))
+        keys, sets, needs = np.concatenate(keys), np.repeat(np.array(sets, np.int64), sizes), np.concatenate(needs)
         bucket = ((keys >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -204,19 +183,12 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def result(parts):
         keys, sets, needs = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
-        links = needs < 0
-        found = [(keys[links], sets[links], np.ones(np.count_nonzero(links), np.int32), -1 - needs[links])]
-        keys, sets, needs = keys[~links], sets[~links], needs[~links]
         # Equal keys share a slice.
         slices = -(-len(keys) // COMPARED)
-        slice_of = mix(keys.view(np.uint64), salt=4) % np.uint64(max(1, slices))
+        slice_of = mix(keys.view(np.uint64), salt=4) % np.uint64(slices)
         for i in range(slices):
             own = slice_of == i
-            found.append(candidates(keys[own], sets[own], needs[own]))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["a", "b", "shared", "need"])
-            found = []
-        if found:
-            yield pa.record_batch(list(found[0]), names=["a", "b", "shared", "need"])
+            yield pa.record_batch(list(candidates(keys[own], sets[own], needs[own])), names=["a", "b", "shared", "need"])
 
     bucket, parts = None, []
     for batch in batches:
