@@ -96,6 +96,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts, uuid.uuid4().hex])
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is one file and not a folder, on any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tools (DuckDB, file sinks) can open the path."""
     if path.startswith("file:"):

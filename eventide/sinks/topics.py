@@ -8,9 +8,12 @@ file is not kept and consumers must tolerate disorder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A topic has fewer partitions than this many bits count.
+PARTITION_BITS = 16
+
 
 def value_only(df: DataFrame, col: str = "value") -> DataFrame:
     """The message payload: the text unchanged, as the only column."""
@@ -28,17 +31,23 @@ def read_topic(spark: SparkSession, brokers: str, topic: str,
                starting_offsets: str = "latest", with_arrival: bool = False) -> DataFrame:
     """A topic as a stream of text values; starts at ``latest`` when no position is stored.
 
-    With ``with_arrival`` the message timestamp and offset come along as ``received_at``
-    and ``msg_offset``, the arrival order the event-time jobs replay.
+    With ``with_arrival`` the message timestamp comes along as ``received_at``, and as
+    ``msg_offset`` a number made of offset and partition: offsets alone repeat across
+    partitions. Both together are the arrival order the event-time jobs replay.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     cols = [F.col("value").cast("string").alias("value")]
     if with_arrival:
-        cols += [F.col("timestamp").alias("received_at"), F.col("offset").alias("msg_offset")]
+        cols += [F.col("timestamp").alias("received_at"), message_number().alias("msg_offset")]
     return raw.select(*cols)
 
 
+def message_number() -> Column:
+    """One number per message of a topic, growing with the offset in each partition."""
+    return F.shiftleft(F.col("offset"), PARTITION_BITS) + F.col("partition")
+
+
 def relay(source: DataFrame, source_topic: str, target_topic: str, brokers: str,
           checkpoint: str):
     """Forward every value of a source stream to ``target_topic`` unchanged, without keys.

@@ -17,7 +17,6 @@ and returns what the job's sink holds.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from eventide.operators.ingest import behavior_records, key_time_records
 from eventide.operators.lateness import with_clock
 from eventide.plans.hot_items import SLIDE, VIEW, WINDOW, hot_items
 from eventide.plans.sensors import typed_readings
-from eventide.session import ensure_utc, scratch_path
+from eventide.session import ensure_utc, is_file, scratch_path
 from eventide.sinks.topics import check_relay_topics, value_only
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming.arrival import in_arrival_order, release
@@ -48,9 +47,9 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-            os.path.dirname(path))
+    if is_file(spark, path):
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
