@@ -25,6 +25,7 @@ from eventide.operators.ranking import ranking_report, top_1, top_n
 from eventide.operators.windows import window_aggregate
 from eventide.session import ensure_utc, read_if_present, scratch_path
 from eventide.sinks.console import print_texts
+from eventide.sinks.search import data_documents
 from eventide.sources.tables import read_table
 
 WINDOW = "1 hour"
@@ -255,13 +256,12 @@ def hot_item_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_item_documents(top: DataFrame, index: str = "userbehavior") -> DataFrame:
-    """One search document per window: doc_id (the window end in ms, stable across
-    replays), index and a compact JSON ``{"data": ...}`` naming the window end and item."""
-    text = F.format_string("window end %s, top item %d",
-                           F.date_format("window_end", "yyyy-MM-dd HH:mm:ss"), F.col("item_id"))
-    return top.select(F.unix_millis("window_end").cast("string").alias("doc_id"),
-                      F.lit(index).alias("index"),
-                      F.to_json(F.struct(text.alias("data"))).alias("document"))
+    """One search document per window, which says in Chinese when the window ended and which
+    item had the most views in it. Its id is the window's end in epoch milliseconds, so that a
+    replay overwrites it."""
+    end = F.date_format("window_end", "yyyy-MM-dd HH:mm:ss.0")
+    text = F.concat(F.lit("窗口结束时间为："), end, F.lit("的窗口中浏览量最大的商品是："), F.col("item_id").cast("string"))
+    return data_documents(top, F.unix_millis("window_end"), text, index)
 
 
 def behavior_dedup(lines: DataFrame) -> DataFrame:
@@ -276,7 +276,12 @@ def behavior_dedup(lines: DataFrame) -> DataFrame:
 
 
 def behavior_dedup_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behavior_dedup(_lines(spark, tables_dir))
+    """Load the behaviour log into a new table of distinct records and read it back."""
+    path = scratch_path(spark, "distinct_behavior")
+    lines = _lines(spark, tables_dir)
+    load_distinct_behavior(spark, lines, f"{path}/records", f"{path}/quarantine")
+    schema = behavior_dedup(lines).schema
+    return read_if_present(spark, f"{path}/records", schema).select(*schema.names)
 
 
 def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: str,
@@ -388,6 +393,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC,
 WHERE rank = 1
 """
 
+HOT_ITEM_DOCUMENTS_SQL = f"""
+SELECT CAST(epoch_ms(window_end) AS VARCHAR) AS doc_id, 'userbehavior' AS index,
+       '{{"data":"窗口结束时间为：' || strftime(window_end, '%Y-%m-%d %H:%M:%S.0') || '的窗口中浏览量最大的商品是：' || item_id || '"}}' AS document
+FROM ({HOT_ITEM_TOPIC_TO_INDEX_SQL})
+"""
+
 BEHAVIOR_DEDUP_INGEST_SQL = BEHAVIOR_PARSE_SQL + """
 SELECT user_id, item_id, category_id, behavior, ts, min(msg_offset) AS first_offset,
        count(*) AS copies

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.strings import register_sql_functions, scaled_string_hash
+from eventide.operators.accumulators import MEDIAN, accumulate_windows
 from eventide.operators.alerts import (
     jump_alerts,
     jumps_from,
@@ -76,10 +77,17 @@ def freezing_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.select("seq", "id", "temperature")
 
 
-def _exact_sum(col: str) -> F.Column:
-    # Decimal sums do not depend on the order of rows; 15 places keep all that a double
-    # holds of a temperature.
-    return F.col(col).cast("decimal(33,15)")
+def exact_part(col: str) -> F.Column:
+    """A value as a decimal, whose sums do not depend on the order of rows.
+
+    15 places keep all that a double holds of a temperature. Null for what no decimal holds:
+    NaN, infinity and numbers beyond 18 digits, see :func:`other_part`.
+    """
+    return F.col(col).try_cast("decimal(33,15)")
+
+
+def other_part(col: str) -> F.Column:
+    return F.when(exact_part(col).isNull(), F.col(col))
 
 
 def tumbling_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,12 +97,23 @@ def tumbling_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumbling_avg_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = readings_table(spark, tables_dir).select("id", "received_at",
-                                                 _exact_sum("temperature").alias("t"))
+    r = readings_table(spark, tables_dir).select("id", "received_at", "temperature", exact_part("temperature").alias("t"),
+                                                 other_part("temperature").alias("other"))
     w = window_aggregate(r, ["id"], "received_at", "5 seconds", None,
-                         [("_sum", "sum", "t"), ("_n", "count", "t")])
-    return w.select("id", "window_end",
-                    (F.col("_sum").cast("double") / F.col("_n")).alias("avg_temp"))
+                         [("_sum", "sum", "t"), ("_other", "sum", "other"), ("_n", "count", "temperature")])
+    return w.select("id", "window_end", mean_of("_sum", "_other", "_n").alias("avg_temp"))
+
+
+def mean_of(exact: str, other: str, n: str) -> F.Column:
+    """The mean from the sums of both parts; null without values."""
+    total = F.coalesce(F.col(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.col(other), F.lit(0.0))
+    return F.when(F.col(n) > 0, total / F.col(n))
+
+
+def custom_window_aggregate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median temperature per sensor in ten-second windows that start every five seconds."""
+    return accumulate_windows(readings_table(spark, tables_dir), ["id"], "received_at", "temperature", "10 seconds", "5 seconds",
+                              MEDIAN, "median_temp double")
 
 
 def tumbling_min_max_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,13 +166,13 @@ def sensor_window_stats(readings: DataFrame, size_ms: int = 5000,
     final_ms = readings.agg(F.max("ts_ms")).first()[0]
     stats = (kept.groupBy("id", "_end")
              .agg(F.count(F.lit(1)).alias("reading_count"),
-                  F.sum(_exact_sum("temperature")).alias("_sum"),
+                  F.sum(exact_part("temperature")).alias("_sum"), F.sum(other_part("temperature")).alias("_other"),
                   F.count("temperature").alias("_n"),
                   F.min("temperature").alias("min_temp"),
                   F.max("temperature").alias("max_temp"))
              .where(F.col("_end") + (delay_ms - 1) <= F.lit(final_ms)))
     return stats.select("id", F.timestamp_millis("_end").alias("window_end"), "reading_count",
-                        (F.col("_sum").cast("double") / F.col("_n")).alias("avg_temp"),
+                        mean_of("_sum", "_other", "_n").alias("avg_temp"),
                         "min_temp", "max_temp")
 
 
@@ -414,3 +433,8 @@ SENSOR_ALERT_SUMMARY_PARTS_SQL = {
     "jump": JUMP_ALERTS_SQL,
     "freezing": FREEZING_ALERTS_SQL,
 }
+
+CUSTOM_WINDOW_AGGREGATE_SQL = """
+SELECT id, make_timestamp((epoch_us(received_at) // 5000000 + i) * 5000000) AS window_end, quantile_disc(temperature, 0.5) AS median_temp
+FROM sensor_readings, range(1, 3) AS r(i) GROUP BY ALL
+"""

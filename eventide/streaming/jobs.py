@@ -26,8 +26,9 @@ from eventide.operators.alerts import previous_value
 from eventide.operators.ingest import behavior_records, key_time_records
 from eventide.operators.lateness import with_clock
 from eventide.plans.hot_items import SLIDE, VIEW, WINDOW, hot_items
-from eventide.plans.sensors import typed_readings
+from eventide.plans.sensors import exact_part, mean_of, other_part, typed_readings
 from eventide.session import ensure_utc, is_file, scratch_path
+from eventide.sinks.search import read_index, store_requests
 from eventide.sinks.topics import check_relay_topics, value_only
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming.arrival import in_arrival_order, release
@@ -332,6 +333,7 @@ def jump_alerts_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 WINDOW_STATE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("_end", T.LongType()),
     T.StructField("reading_count", T.LongType()), T.StructField("_sum", T.DecimalType(38, 15)),
+    T.StructField("_other", T.DoubleType()),
     T.StructField("_n", T.LongType()), T.StructField("min_temp", T.DoubleType()),
     T.StructField("max_temp", T.DoubleType())])
 WINDOW_STATS_SCHEMA = T.StructType([
@@ -368,13 +370,13 @@ def sensor_window_stats_stream(readings: DataFrame, out: str, checkpoint: str,
                 F.col("prior_ms").isNull() | (F.col("prior_ms") < F.col("_end") + (delay_ms - 1)))
             fresh = kept.groupBy("id", "_end").agg(
                 F.count(F.lit(1)).alias("reading_count"),
-                F.sum(F.col("temperature").cast("decimal(33,15)")).cast("decimal(38,15)")
-                .alias("_sum"),
+                F.sum(exact_part("temperature")).cast("decimal(38,15)").alias("_sum"),
+                F.sum(other_part("temperature")).alias("_other"),
                 F.count("temperature").alias("_n"), F.min("temperature").alias("min_temp"),
                 F.max("temperature").alias("max_temp"))
             merged = fresh.unionByName(open_windows).groupBy("id", "_end").agg(
                 F.sum("reading_count").alias("reading_count"),
-                F.sum("_sum").cast("decimal(38,15)").alias("_sum"),
+                F.sum("_sum").cast("decimal(38,15)").alias("_sum"), F.sum("_other").alias("_other"),
                 F.sum("_n").alias("_n"), F.min("min_temp").alias("min_temp"),
                 F.max("max_temp").alias("max_temp"))
             merged.persist()
@@ -385,7 +387,7 @@ def sensor_window_stats_stream(readings: DataFrame, out: str, checkpoint: str,
                 (F.col("_end") + (delay_ms - 1) <= F.lit(clock))
             write_epoch_output(merged.where(closed).select(
                 "id", F.timestamp_millis("_end").alias("window_end"), "reading_count",
-                (F.col("_sum").cast("double") / F.col("_n")).alias("avg_temp"),
+                mean_of("_sum", "_other", "_n").alias("avg_temp"),
                 "min_temp", "max_temp"), out, epoch)
             store.write_table(spark, "open", epoch,
                               merged.where(~closed).select(*WINDOW_STATE_SCHEMA.names))
@@ -537,17 +539,22 @@ def hot_item_topic_to_index(lines: DataFrame, rows_out: str, checkpoint: str, st
                                    emit_at_clock=False, clock_on_all_lines=True, emit=emit)
 
 
-def hot_item_topic_to_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the job over the behaviour table; documents go to a folder standing for the
-    index (one file set per batch, replaced when the batch is replayed)."""
+def _index_hot_items(spark: SparkSession, tables_dir: str) -> str:
+    """Run the job over the behaviour table; bulk requests go to a folder instead of a host."""
     out, ckpt, state = _job_paths(spark, "hot_item_topic_to_index")
+    drain(hot_item_topic_to_index(stream_source(spark, tables_dir, "behavior_lines"), f"{out}/rows", ckpt, state,
+                                  lambda documents, epoch: store_requests(documents, f"{out}/index")))
+    return out
+
+
+def hot_item_topic_to_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top item of each sliding hour, as the job indexes it."""
+    return read_epoch_outputs(spark, f"{_index_hot_items(spark, tables_dir)}/rows", TOP_ITEM_SCHEMA)
 
-    def to_folder(documents: DataFrame, epoch: int) -> None:
-        write_epoch_output(documents, f"{out}/index", epoch)
 
-    drain(hot_item_topic_to_index(stream_source(spark, tables_dir, "behavior_lines"),
-                                  f"{out}/rows", ckpt, state, to_folder))
-    return read_epoch_outputs(spark, f"{out}/rows", TOP_ITEM_SCHEMA)
+def hot_item_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the index holds after the job, one per window."""
+    return read_index(spark, f"{_index_hot_items(spark, tables_dir)}/index")
 
 
 def late_window_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
