@@ -35,7 +35,7 @@ SHORT_LIST = 24
 #: Scanning the inverted list of one shingle costs as much as so many subset keys.
 LIST_COST = 10
 #: Postings that a bucket holds on average, and those that are compared at once.
-POSTINGS_PER_BUCKET, COMPARED = 400_000, 200_000
+POSTINGS_PER_BUCKET, COMPARED = 1_500_000, 200_000
 #: In a family, shingles of up to so many sets are counted by pairs.
 FEW_SETS = 32
 #: Sets that one block of a family holds at most, and their shingles.
@@ -177,6 +177,16 @@ def candidates(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[n
     return a[first], b[first], np.diff(np.append(first, len(a))).astype(np.int32), np.minimum.reduceat(need, first)
 
 
+def _added_up(a: np.ndarray, b: np.ndarray, shared: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row per pair from rows of several slices."""
+    order = np.lexsort((b, a))
+    a, b, shared, need = a[order], b[order], shared[order], need[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])) if len(a) else np.empty(0, np.int64)
+    if not len(first):
+        return a, b, shared, need
+    return a[first], b[first], np.add.reduceat(shared, first).astype(np.int32), np.minimum.reduceat(need, first)
+
+
 def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates of postings that arrive sorted by bucket, holding one bucket at a time."""
 
@@ -186,20 +196,19 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal keys share a slice.
         slices = -(-len(keys) // COMPARED)
         slice_of = mix(keys.view(np.uint64), salt=4) % np.uint64(slices)
-        for i in range(slices):
-            own = slice_of == i
-            yield pa.record_batch(list(candidates(keys[own], sets[own], needs[own])), names=["a", "b", "shared", "need"])
+        found = [candidates(keys[slice_of == i], sets[slice_of == i], needs[slice_of == i]) for i in range(slices)]
+        return pa.record_batch(list(_added_up(*map(np.concatenate, zip(*found)))), names=["a", "b", "shared", "need"])
 
     bucket, parts = None, []
     for batch in batches:
         numbers = batch["bucket"].to_numpy()
         for i in range(batch.num_rows):
             if numbers[i] != bucket and parts:
-                yield from result(parts)
+                yield result(parts)
             bucket = numbers[i]
             parts.append(tuple(batch[c][i].values.to_numpy() for c in ("keys", "sets", "needs")))
     if parts:
-        yield from result(parts)
+        yield result(parts)
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
