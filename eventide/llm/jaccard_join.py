@@ -9,7 +9,9 @@ threshold. The join is exact and never compares all pairs:
    in one order common to all sets, rarest first: linked sets share several of those. The
    boundary between both is where the subsets cost more keys than scanning lists does.
 3. Keys are dealt to buckets, sorted there, and equal keys make candidate links. A long
-   list gives one star instead of its pairs.
+   list gives one star instead of its pairs. Linked sets share half of the keys that they
+   must share in short lists or half in long ones, so only sets with that many keys in long
+   lists stay in stars.
 4. Connected candidates form families. A family's texts meet once, large families in
    blocks, and every pair in it is checked exactly by counting shared shingles.
 """
@@ -29,7 +31,9 @@ from eventide.llm.components import connected_components, saved
 from eventide.llm.words import distinct_shingles, mix
 
 #: Counters of how often shingles occur, kept per hash bucket: a table of fixed size.
-LEVEL_BITS = 18
+LEVEL_BITS = 19
+#: A shingle is common if its bucket counts more than this share of all buckets.
+RARE_SHARE = 0.9
 #: Lists of up to so many sets give all their pairs; longer ones give a star.
 SHORT_LIST = 24
 #: Scanning the inverted list of one shingle costs as much as so many subset keys.
@@ -77,9 +81,19 @@ def _set_key(shingles: np.ndarray, salt: int) -> int:
     return int(mix(shingles, salt).sum(dtype=np.uint64).view(np.int64))
 
 
+def rarity_levels(counters: np.ndarray) -> np.ndarray:
+    """Rank of each bucket's shingles, 0 for rare ones.
+
+    Every bucket also counts many rare shingles. What it has beyond nearly all other buckets
+    is due to common ones.
+    """
+    excess = counters - np.quantile(counters, RARE_SHARE)
+    return (2 * np.log2(np.maximum(excess, 0) + 1)).astype(np.uint64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and 128-bit key of every set; the last row carries this task's shingle counters."""
-    counters = np.zeros(1 << LEVEL_BITS, np.int64)
+    counters = np.zeros(1 << LEVEL_BITS, np.int32)
     for batch in batches:
         n = batch.num_rows
         out = np.zeros((3, n), np.int64)
@@ -89,7 +103,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending.append(s >> np.uint64(64 - LEVEL_BITS))
             held += len(s)
             if held > 1_000_000 or i == n - 1:
-                counters += np.bincount(np.concatenate(pending).astype(np.int64), minlength=len(counters))
+                counters += np.bincount(np.concatenate(pending).astype(np.int64), minlength=len(counters)).astype(np.int32)
                 pending, held = [], 0
         yield pa.record_batch([batch["doc_id"], *map(pa.array, out), pa.nulls(n, pa.binary())],
                               names=["doc_id", "n", "key", "key2", "counters"])
@@ -145,11 +159,11 @@ def _postings(levels: np.ndarray, buckets: int, percent: int, boundary: int):
 
 
 def candidates(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(a, b, shared keys, keys they must share) from one bucket's postings.
+    """(a, b, shared keys, keys they must share, keys in long lists) from one bucket's postings.
 
-    Short lists give their pairs. Long lists, and all lists of subset keys, give a star, whose
-    links need no further keys. Each set also comes with itself and with how many of its keys
-    any other set has: a set that shares too few has no partner, whatever stars it is in.
+    Short lists give their pairs. Long lists, and all lists of subset keys, give a star. Each
+    set also comes with itself, with how many of its keys any other set has and how many of
+    them are in long lists: a set that shares too few has no partner, whatever stars it is in.
     """
     order = np.lexsort((sets, keys))
     keys, sets, needs = keys[order], sets[order], needs[order]
@@ -161,30 +175,26 @@ def candidates(keys: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[n
     size, start = np.repeat(sizes, sizes), np.repeat(starts, sizes)
     star = (size > SHORT_LIST) | (needs == 0)
     at = np.flatnonzero(star & (size > 1) & (start != np.arange(len(keys))))
-    out = [(sets[start[at]], sets[at], np.zeros(len(at), np.int32))]
+    none = np.zeros(len(keys), np.int32)
+    out = [(sets[start[at]], sets[at], none[at], np.minimum(needs[start[at]], needs[at]), none[at] + 1)]
     at = np.flatnonzero(size > 1)
-    out.append((sets[at], sets[at], needs[at]))
+    out.append((sets[at], sets[at], none[at] + 1, needs[at], star[at].astype(np.int32)))
     pairs = np.flatnonzero(~star & (size > 1))
     for step in range(1, SHORT_LIST):
         at = pairs[pairs + step < start[pairs] + size[pairs]]
-        out.append((sets[at], sets[at + step], np.minimum(needs[at], needs[at + step])))
-    a, b, need = map(np.concatenate, zip(*out))
-    if not len(a):
-        return a, b, need, need
-    order = np.lexsort((b, a))
-    a, b, need = a[order], b[order], need[order]
-    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-    return a[first], b[first], np.diff(np.append(first, len(a))).astype(np.int32), np.minimum.reduceat(need, first)
+        out.append((sets[at], sets[at + step], none[at] + 1, np.minimum(needs[at], needs[at + step]), none[at]))
+    return _added_up(*map(np.concatenate, zip(*out)))
 
 
-def _added_up(a: np.ndarray, b: np.ndarray, shared: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One row per pair from rows of several slices."""
+def _added_up(a: np.ndarray, b: np.ndarray, shared: np.ndarray, need: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row per pair."""
+    if not len(a):
+        return a, b, shared, need, common
     order = np.lexsort((b, a))
-    a, b, shared, need = a[order], b[order], shared[order], need[order]
-    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])) if len(a) else np.empty(0, np.int64)
-    if not len(first):
-        return a, b, shared, need
-    return a[first], b[first], np.add.reduceat(shared, first).astype(np.int32), np.minimum.reduceat(need, first)
+    a, b, shared, need, common = a[order], b[order], shared[order], need[order], common[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    shared, common = (np.add.reduceat(x, first).astype(np.int32) for x in (shared, common))
+    return a[first], b[first], shared, np.minimum.reduceat(need, first), common
 
 
 def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +207,7 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = -(-len(keys) // COMPARED)
         slice_of = mix(keys.view(np.uint64), salt=4) % np.uint64(slices)
         found = [candidates(keys[slice_of == i], sets[slice_of == i], needs[slice_of == i]) for i in range(slices)]
-        return pa.record_batch(list(_added_up(*map(np.concatenate, zip(*found)))), names=["a", "b", "shared", "need"])
+        return pa.record_batch(list(_added_up(*map(np.concatenate, zip(*found)))), names=["a", "b", "shared", "need", "common"])
 
     bucket, parts = None, []
     for batch in batches:
@@ -308,9 +318,9 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     described = found.filter("counters IS NULL").drop("counters")
     classes = saved(described.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("rep")))
     counters = (found.filter("counters IS NOT NULL").select("counters").rdd
-                .map(lambda row: np.frombuffer(row[0], np.int64))
+                .map(lambda row: np.frombuffer(row[0], np.int32).astype(np.int64))
                 .treeAggregate(np.zeros(1 << LEVEL_BITS, np.int64), np.add, np.add))
-    levels = np.log2(counters + 1).astype(np.uint64)
+    levels = rarity_levels(counters)
     total = int(counters.sum())
 
     boundary = subset_boundary(percent)
@@ -318,11 +328,14 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     postings = texts.mapInArrow(_postings(levels, buckets, percent, boundary),
                                 "bucket int, keys array<long>, sets array<long>, needs array<int>")
     pairs = (postings.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_scan_lists, "a long, b long, shared int, need int"))
-    edges = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
-    edges = saved(edges.filter("shared >= need"))
-    partnered = edges.filter("a = b").select("b")
-    blocks = saved(_families(classes, edges.filter("a <> b").select("a", "b").join(partnered, "b", "left_semi")))
+             .mapInArrow(_scan_lists, "a long, b long, shared int, need int, common int"))
+    edges = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"), F.sum("common").alias("common"))
+    enough = F.col("shared") * 2 >= F.col("need")
+    edges = saved(edges.filter(F.when(F.col("a") == F.col("b"), F.col("shared") >= F.col("need")).otherwise(enough | (F.col("common") > 0)))
+                  .withColumn("enough", enough))
+    partnered = edges.filter("a = b").select("b", (F.col("common") * 2 >= F.col("need")).alias("starred"))
+    edges = edges.filter("a <> b").select("a", "b", "enough").join(partnered, "b").filter("enough OR starred").select("a", "b")
+    blocks = saved(_families(classes, edges))
 
     meeting = texts.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block")
     links = meeting.mapInArrow(_check_families(percent), "a long, b long")
