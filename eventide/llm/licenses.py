@@ -38,6 +38,13 @@ ALIASES = {"apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc", "cc-by-sa-4.0":
 FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "public": 1.0, "cc0": 1.0, "unlicense": 1.0, "cc-by-nc": 0.2,
            "cc-by-sa": 0.6, "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3}
 UNKNOWN_FREEDOM = 0.1
+#: Beginnings of licence identifiers; a version or variant may follow after a hyphen.
+FAMILIES = frozenset("""
+    0bsd aal afl agpl apache apsl artistic beerware blueoak boost bsd bsl busl bzip2 cal caldera cc cc0 cddl cdla cecill cern
+    clartistic cpal cpl curl drl ecl efl elastic epl etalab eudatagrid eupl fair freebsd fsfap fsful ftl gfdl glide gpl hpnd icu ijg
+    imagemagick intel ipa ipl isc jasper json lgpl libpng liliq lpl lppl mit mpl ms mulanpsl naist nasa ncsa ngpl nokia npl ntp
+    oclc odbl odc ofl ogl oldap openssl osl parity pddl php polyform postgresql psf python qpl rpl rpsl ruby sgi simpl sissl sleepycat
+    spl sspl tcl ucl unicode unlicense upl vim vsl w3c watcom wtfpl x11 xnet zend zlib zpl licenseref""".split())
 #: An exception loosens the licence it stands with.
 EXCEPTION_GAIN = 0.2
 STRENGTH = {"OR": 1, "AND": 2, "WITH": 3}
@@ -53,10 +60,19 @@ def freedom(label: str) -> float:
     return FREEDOM[max(names, key=len)] if names else UNKNOWN_FREEDOM
 
 
+def is_licence(identifier: str) -> bool:
+    return identifier.lower().rstrip("+").split("-")[0] in FAMILIES
+
+
+def is_exception(identifier: str) -> bool:
+    return "-exception" in identifier.lower() or identifier.lower().endswith("-note")
+
+
 def postfix(expression: str) -> list[str]:
     """The longest valid licence expression at the start of a text, in postfix order.
 
-    WITH binds before AND, and AND before OR. Text that does not start with one gives [].
+    WITH binds before AND, and AND before OR. Text that does not start with one gives [], as
+    do words that are no licence identifiers.
     """
     out, waiting, operand, best = [], [], True, []
     for token in _TOKEN.findall(expression):
@@ -65,8 +81,10 @@ def postfix(expression: str) -> list[str]:
             if token == "(":
                 waiting.append(token)
                 continue
-            if token == ")" or name in STRENGTH:
+            known = is_exception if waiting and waiting[-1] == "WITH" else is_licence
+            if token == ")" or name in STRENGTH or not known(token.rstrip(".:")):
                 break
+            token = token.rstrip(".:")
             out.append(token)
             operand = False
         elif name in STRENGTH:
@@ -118,6 +136,7 @@ def scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     found = text.translate(_WORDS).split()
     joined = b" ".join([b"", *found, b""]).decode("latin-1")
     base, labels, starts, score, tagged = set(), set(), [], 1.0, False
+    spaces, seen = 0, 0  # spaces among the characters seen so far
     for end, phrase in automaton.iter(joined):
         if phrase == TAG:
             tagged = True
@@ -127,7 +146,8 @@ def scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
         score = min(score, freedom(label))
         if phrase in NOTICES:
             base.add(label)
-            starts.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            spaces, seen = spaces + joined.count(" ", seen, end + 1), end + 1
+            starts.append(spaces - phrase.count(" ") - 2)
     if tagged:
         # An expression ends with its line or before the next tag.
         for behind in _TAG.split(text.decode("utf-8", "replace"))[1:]:

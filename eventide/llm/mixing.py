@@ -4,12 +4,14 @@ Sources overlap where they publish the same text. Documents are summed by member
 the set of sources that share their text. Words flow from each pattern through its sources to
 their targets, and taking a pattern's texts again costs more each time. The cheapest flow
 therefore meets the targets with as few repetitions as possible. It says how many words to
-take per pattern and source; seeded documents then make up that number.
+take per pattern and source; seeded documents then make up that number. What whole documents
+leave over or lack is evened out by choosing anew how often some of each source are taken.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,12 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 #: Documents are drawn in so many steps; within the step that meets the target, one by one.
 STEPS = 1024
+#: So many documents of each source even out its sum at most.
+FITTED = 64
+#: Sums are told apart to this part of what those documents shall give.
+FINENESS = 500_000
+#: A sum this near to its target is left as it is.
+NEAR = 0.005
 
 
 def targets(sizes: list[int], weights: list[float], most: int = MOST_REPEATS) -> list[float]:
@@ -142,6 +150,42 @@ def route(capacity: dict[tuple[str, int], float], once: dict[str, float], quota:
     return dict(zip(capacity, sent.astype(float).tolist()))
 
 
+def fit_repeats(sizes: list[int], goal: int, most: int = MOST_REPEATS, near: float = 0) -> list[int]:
+    """How often to take each size, so that the sum comes nearest to ``goal``.
+
+    Sizes are taken up to ``most`` times, but no oftener than it takes to come within ``near``.
+    """
+    if goal <= 0:
+        return [0] * len(sizes)
+    unit = max(1, goal // FINENESS)
+    steps, middle = [round(size / unit) for size in sizes], round(goal / unit)
+    best, least = [0] * len(sizes), goal
+    for limit in range(1, most + 1):
+        # Bit i says that the sizes so far can add up to i. Beyond twice the goal, nothing is nearer.
+        reached = [1]
+        for step in steps:
+            sums = reached[-1]
+            if step <= 2 * middle:
+                for _ in range(limit):
+                    sums |= sums << step & (2 << 2 * middle) - 1
+            reached.append(sums)
+        below = (reached[-1] & (2 << middle) - 1).bit_length() - 1
+        above = reached[-1] >> middle
+        above = middle + (above & -above).bit_length() - 1 if above else below
+        left = below if middle - below <= above - middle or above < middle else above
+        counts = []
+        for sums, step in zip(reached[-2::-1], steps[::-1]):
+            counts.append(next(n for n in range(limit + 1) if n * step <= left and sums >> left - n * step & 1))
+            left -= counts[-1] * step
+        counts.reverse()
+        distance = abs(goal - sum(n * size for n, size in zip(counts, sizes)))
+        if distance < least:
+            best, least = counts, distance
+        if least <= near:
+            break
+    return best
+
+
 @F.arrow_udf(LongType())
 def _size(text: pa.Array) -> pa.Array:
     return pa.array(word_counts(text))
@@ -182,7 +226,35 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
     every, more = np.divmod(route_words(pattern, number, words, each[first], quota, most), np.maximum(words, 1))
     plan = pa.table({"pattern": held["pattern"], "number": held["number"], "every": every.astype(float), "more": more.astype(float)})
     plan = written(spark.createDataFrame(plan, "pattern string, number int, every double, more double"))
-    return _draw(placed.join(plan, ["pattern", "number"]))
+    return _even_out(saved(_draw(placed.join(plan, ["pattern", "number"]))), most)
+
+
+def _even_out(drawn: DataFrame, most: int) -> DataFrame:
+    """Choose anew how often a few documents of a source are taken where its sum misses the target."""
+    taken = drawn.groupBy("number").agg(F.sum(F.col("repeats") * F.col("size")).alias("all"), F.first("target").alias("target"))
+    rank = F.row_number().over(Window.partitionBy("number").orderBy("draw"))
+    some = (drawn.filter("size > 0").groupBy("number", "draw").agg(F.sum("size").alias("size"), F.sum(F.col("repeats") * F.col("size")).alias("own"))
+            .withColumn("rank", rank).filter(F.col("rank") <= FITTED))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rank")
+        target = rows["target"].iloc[0]
+        missing = round(target) - int(rows["all"].iloc[0])
+        best, least, some = rows[:0].assign(fitted=0), abs(missing), 1
+        while least > NEAR * target and some < 2 * len(rows):
+            part = rows[:some]
+            goal = missing + int(part["own"].sum())
+            part = part.assign(fitted=fit_repeats(part["size"].tolist(), goal, most, NEAR * target))
+            distance = abs(goal - int((part["fitted"] * part["size"]).sum()))
+            if distance < least:
+                best, least = part, distance
+            some *= 2
+        return best[["number", "draw", "fitted"]]
+
+    fitted = written(some.join(taken, "number").groupBy("number").applyInPandas(fit, "number int, draw long, fitted long"))
+    repeats = F.coalesce(F.when(F.col("size") > 0, F.col("fitted")), F.col("repeats"))
+    return (drawn.join(fitted, ["number", "draw"], "left")
+            .select("doc_id", "source", "size", "source_size", "target", (repeats * F.col("size")).alias("taken"), repeats.alias("repeats")))
 
 
 def _draw(planned: DataFrame) -> DataFrame:
@@ -203,12 +275,12 @@ def _draw(planned: DataFrame) -> DataFrame:
                    .select(*group, F.col("step").alias("edge"), (F.col("more") - F.col("before")).alias("open")))
     placed = saved(planned.join(edge, group, "left"))
     last = placed.filter("step = edge")
-    running = F.sum("size").over(Window.partitionBy(*group).orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("size").over(Window.partitionBy(*group).orderBy("draw").rangeBetween(Window.unboundedPreceding, 0))
     # A document that crosses the target is taken if more than half of it fits.
     last = last.withColumn("again", running - F.col("size") / 2 < F.col("open"))
     rest = placed.filter("edge IS NULL OR step <> edge").withColumn("again", F.coalesce(F.col("step") < F.col("edge"), F.lit(False)))
     repeats = (F.col("every") + F.col("again").cast("int")).cast("long")
-    return rest.unionByName(last).select("doc_id", "source", "size", "source_size", "target", (repeats * F.col("size")).alias("taken"), repeats.alias("repeats"))
+    return rest.unionByName(last).select("doc_id", "source", "number", "draw", "size", "source_size", "target", repeats.alias("repeats"))
 
 
 def mix_sources_query(spark: SparkSession, tables_dir: str) -> DataFrame:

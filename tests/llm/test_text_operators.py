@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, language_id, licenses, mixing, quality, url_filter, vector_search, warc, words
 from conftest import assert_same_rows
@@ -54,6 +56,14 @@ def test_licence_expressions():
     assert licenses.postfix("(MIT OR") == []
 
 
+def test_words_that_are_no_licence_give_no_label(spark):
+    rows = [(1, "SPDX-License-Identifier: see the file LICENSE"), (2, "SPDX-License-Identifier: MIT. See there"),
+            (3, "SPDX-License-Identifier: GPL-2.0 WITH care"), (4, "cc by nc " * 1000 + "under the MIT license")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.labels for r in got] == ["", "mit", "gpl-2.0", "cc-by-nc,mit"]
+    assert (got[3].n_base, got[3].first_word, got[3].last_word) == (1001, 0, 3000)
+
+
 def test_every_identifier_of_a_line_counts(spark):
     # Made-up pages, the first without line breaks.
     rows = [(1, "/* SPDX-License-Identifier: MIT */ a() /* SPDX-License-Identifier: GPL-3.0 OR ISC */ b() // spdx-license-identifier: AGPL-3.0"),
@@ -166,6 +176,23 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_fitted_repeats_come_nearest():
+    draw = random.Random(5)
+    for _ in range(200):
+        sizes, goal = [draw.randrange(1, 30) for _ in range(draw.randrange(6))], draw.randrange(-5, 150)
+        distance = lambda counts: abs(goal - sum(n * size for n, size in zip(counts, sizes)))
+        got = mixing.fit_repeats(sizes, goal)
+        assert set(got) <= {0, 1, 2, 3}
+        assert distance(got) == min(map(distance, itertools.product(range(4), repeat=len(sizes))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_small_sources_meet_their_targets(spark, data_root, folder):
+    mix = mixing.mix_sources_query(spark, f"{data_root}/{folder}")
+    for row in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(row.taken - row.target) <= 0.02 * row.target
+
+
 def test_every_shared_text_is_known_as_shared(spark):
     # 2,600 texts, each in another three of 26 sources: all are needed three times on average.
     rows = [(f"text {i} of three", source) for i, group in enumerate(itertools.combinations("abcdefghijklmnopqrstuvwxyz", 3)) for source in group]
