@@ -88,7 +88,7 @@ def rarity_levels(counters: np.ndarray) -> np.ndarray:
     is due to common ones.
     """
     excess = counters - np.quantile(counters, RARE_SHARE)
-    return (2 * np.log2(np.maximum(excess, 0) + 1)).astype(np.uint64)
+    return (2 * np.log2(np.maximum(excess, 0) + 1)).astype(np.uint8)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def _postings(levels: np.ndarray, buckets: int, percent: int, boundary: int):
                     need.append(np.zeros(len(own[0]), np.int32))
                 if 100 * n > percent * boundary:
                     extra = max(1, n // 10)
-                    level = levels[(s >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)]
+                    level = levels[(s >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)].astype(np.uint64)
                     ranked = np.sort(level << np.uint64(57) | s >> np.uint64(7))
                     first = ranked[:n - -(-percent * n // 100) + extra] & ~np.uint64(1)
                     own.append(first)
@@ -203,6 +203,7 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def result(parts):
         keys, sets, needs = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
+        pa.default_memory_pool().release_unused()
         # Equal keys share a slice.
         slices = -(-len(keys) // COMPARED)
         slice_of = mix(keys.view(np.uint64), salt=4) % np.uint64(slices)

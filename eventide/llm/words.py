@@ -60,6 +60,8 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
 
     A null text counts as an empty one.
     """
+    # Workers live on between tasks: give back what earlier batches took.
+    pa.default_memory_pool().release_unused()
     column = column.cast(pa.large_string())
     if column.null_count:
         column = column.fill_null("")
