@@ -3,7 +3,7 @@
 Sources are folders of Parquet files read with ``readStream`` (a topic or socket feed in
 production); each new file is one delivery, and later deliveries hold later arrivals.
 Stateless jobs are plain streaming queries. Jobs whose decisions depend on earlier rows
-(the event-time clock, a sensor's previous value, open windows) run in ``foreachBatch``:
+and one clock for all keys (late rows, open windows) run in ``foreachBatch``:
 each micro-batch is processed with the same batch operators as the table jobs, in arrival
 order, starting from state carried from the previous epoch (see
 :mod:`eventide.streaming.state`). Decisions therefore never depend on where the input was
@@ -16,13 +16,11 @@ and returns what the job's sink holds.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.alerts import previous_value
 from eventide.operators.ingest import behavior_records, key_time_records
 from eventide.operators.lateness import with_clock
 from eventide.plans.hot_items import SLIDE, VIEW, WINDOW, hot_items
@@ -31,12 +29,8 @@ from eventide.session import ensure_utc, is_file, scratch_path
 from eventide.sinks.search import read_index, store_requests
 from eventide.sinks.topics import check_relay_topics, value_only
 from eventide.sources.tables import SCHEMAS, table_path
-from eventide.streaming.arrival import in_arrival_order, release
 from eventide.streaming.state import EpochStore, read_epoch_outputs, write_epoch_output
 
-# Marks a carried state row as older than any real arrival.
-EARLIEST = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -258,78 +252,6 @@ def late_rows_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_epoch_outputs(spark, f"{out}/late", LATE_ROWS_SCHEMA))
 
 
-READING_SCHEMA = T.StructType([SCHEMAS["sensor_readings"][c]
-                               for c in ("seq", "id", "temperature", "received_at")])
-#: How long readings wait for others that arrived before them.
-ARRIVAL_DELAY_S = 3600
-LAST_VALUE_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
-                                  T.StructField("temperature", T.DoubleType())])
-ALERT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                             T.StructField("id", T.StringType()),
-                             T.StructField("temperature", T.DoubleType()),
-                             T.StructField("delta", T.DoubleType())])
-
-
-def jump_alerts_batch(out: str, state_root: str, threshold: float = 1.7):
-    """Jump alerts of rows given in arrival order, each sensor's last value carried over.
-
-    The carried values enter each batch as rows older than any arrival, so the batch
-    operator sees them as each sensor's previous reading.
-    """
-    store = EpochStore(state_root)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        last = store.read_table(spark, "last", epoch, LAST_VALUE_SCHEMA)
-        rows = batch.where(F.col("temperature").isNotNull()).select(
-            "seq", "id", "temperature", "received_at", F.lit(False).alias("_carried"))
-        carried = last.select(F.lit(-1).cast("bigint").alias("seq"), "id", "temperature",
-                              F.lit(EARLIEST).cast("timestamp").alias("received_at"),
-                              F.lit(True).alias("_carried"))
-        both = rows.unionByName(carried)
-        both.persist()
-        try:
-            prev = previous_value(both, "id", ("received_at", "seq"), "temperature", 0.0)
-            alerts = (prev.where(~F.col("_carried"))
-                      .withColumn("delta", F.abs(F.col("temperature") - F.col("previous")))
-                      .where(F.col("delta") > F.lit(threshold))
-                      .select("seq", "id", "temperature", "delta"))
-            write_epoch_output(alerts, out, epoch)
-            latest = both.groupBy("id").agg(
-                F.max_by("temperature", F.struct("received_at", "seq")).alias("temperature"))
-            store.write_table(spark, "last", epoch, latest)
-        finally:
-            both.unpersist()
-
-    return process
-
-
-def jump_alerts_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
-                       threshold: float = 1.7, delay_s: int = ARRIVAL_DELAY_S):
-    """Jump alerts of a stream, the same whatever batches bring the readings.
-
-    Readings wait for ``delay_s``; later ones go to ``late`` beside the state.
-    :func:`finish_jump_alerts` ends a bounded input.
-    """
-    process = in_arrival_order(jump_alerts_batch(out, state_root, threshold), READING_SCHEMA,
-                               state_root, f"{state_root}/late", delay_s)
-    return (readings.writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint).start())
-
-
-def finish_jump_alerts(spark: SparkSession, out: str, state_root: str,
-                       threshold: float = 1.7) -> None:
-    release(spark, jump_alerts_batch(out, state_root, threshold), READING_SCHEMA, state_root)
-
-
-def jump_alerts_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt, state = _job_paths(spark, "jump_alerts_stream")
-    drain(jump_alerts_stream(stream_source(spark, tables_dir, "sensor_readings"), out, ckpt,
-                             state))
-    finish_jump_alerts(spark, out, state)
-    return read_epoch_outputs(spark, out, ALERT_SCHEMA)
-
-
 WINDOW_STATE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("_end", T.LongType()),
     T.StructField("reading_count", T.LongType()), T.StructField("_sum", T.DecimalType(38, 15)),
@@ -610,16 +532,6 @@ def early_firing_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return sj.read_ticks(spark, out)
 
 
-def rising_alarms_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventide.streaming import sensor_jobs as sj
-
-    out, ckpt, state = _job_paths(spark, "rising_alarms_stream")
-    drain(sj.rising_alarms_stream(stream_source(spark, tables_dir, "sensor_readings"),
-                                  out, ckpt, state))
-    sj.finish_rising_alarms(spark, out, state)
-    return sj.read_alarms(spark, out)
-
-
 def login_fail_sequence_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.streaming import login_jobs as lj
 
@@ -628,14 +540,3 @@ def login_fail_sequence_stream_query(spark: SparkSession, tables_dir: str) -> Da
                                   f"{out}/matches", f"{out}/quarantine", ckpt, state))
     lj.finish_fail_sequences(spark, f"{out}/matches", state)
     return lj.read_matches(spark, f"{out}/matches")
-
-
-def control_gate_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventide.streaming import sensor_jobs as sj
-
-    out, ckpt, state = _job_paths(spark, "control_gate_stream")
-    inputs = sj.tagged_gate_inputs(stream_source(spark, tables_dir, "sensor_readings"),
-                                   stream_source(spark, tables_dir, "gate_commands"))
-    drain(sj.control_gate_stream(inputs, out, ckpt, state))
-    sj.finish_control_gate(spark, out, state)
-    return sj.read_passed(spark, out)

@@ -1,5 +1,5 @@
-"""Continuous sensor jobs with state carried between micro-batches: early-firing window
-counts (idle ticks included) and sustained-rise alarms.
+"""Continuous early-firing window counts (idle ticks included), with state carried between
+micro-batches.
 
 Readings arrive in ``received_at`` order across micro-batches; inside a batch they are
 ordered by (received_at, seq). State lives in an
@@ -8,15 +8,11 @@ ordered by (received_at, seq). State lives in an
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.alerts import rising_runs
 from eventide.operators.windows import duration_micros
-from eventide.streaming.arrival import in_arrival_order, release
 from eventide.streaming.state import EpochStore, read_epoch_outputs, write_epoch_output
 
 SLOTS = T.StructType([T.StructField("id", T.StringType()), T.StructField("_start", T.LongType()),
@@ -115,174 +111,5 @@ def finish_early_firing(spark: SparkSession, out: str, state_root: str,
     write_epoch_output(rows, out, last + 1)
 
 
-PENDING = T.StructType([T.StructField("id", T.StringType()),
-                        T.StructField("temperature", T.DoubleType()),
-                        T.StructField("_pending", T.LongType())])
-ALARMS = T.StructType([T.StructField("id", T.StringType()),
-                       T.StructField("alarm_at", T.TimestampType())])
-EARLIEST = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _replayed_state(state: DataFrame, hold_us: int) -> DataFrame:
-    """Readings that put each sensor back into its carried state.
-
-    A sensor with previous value ``p`` and no pending timer replays one reading of ``p``
-    (a first reading, which sets nothing). With a timer due at ``T`` it replays a lower
-    reading just before ``T - hold`` and then ``p`` at ``T - hold``: a rise that sets the
-    same timer again.
-    """
-    lower = F.when(F.col("temperature") - 1 == 0.0, F.col("temperature") - 2).otherwise(
-        F.col("temperature") - 1)
-    plain = state.where(F.col("_pending").isNull()).select(
-        "id", "temperature", F.lit(EARLIEST).cast("timestamp").alias("received_at"),
-        F.lit(-2).cast("bigint").alias("seq"))
-    timed = state.where(F.col("_pending").isNotNull())
-    rise_at = F.col("_pending") - F.lit(hold_us)
-    before = timed.select("id", lower.alias("temperature"),
-                          F.timestamp_micros(rise_at - 1).alias("received_at"),
-                          F.lit(-2).cast("bigint").alias("seq"))
-    rise = timed.select("id", "temperature", F.timestamp_micros(rise_at).alias("received_at"),
-                        F.lit(-1).cast("bigint").alias("seq"))
-    return plain.unionByName(before).unionByName(rise)
-
-
-def rising_alarms_batch(out: str, state_root: str, hold_us: int = 1_000_000):
-    """Sustained-rise alarms of rows given in arrival order, each sensor's previous value and
-    pending timer carried over. A timer fires once any reading at or after its due time has
-    arrived."""
-    store = EpochStore(state_root)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        state = store.read_table(spark, "pending", epoch, PENDING)
-        rows = batch.where(F.col("temperature").isNotNull()).select(
-            "id", "temperature", "received_at", "seq")
-        both = rows.unionByName(_replayed_state(state, hold_us))
-        both.persist()
-        try:
-            runs = rising_runs(both, "id", ("received_at", "seq"), "temperature", hold_us)
-            runs.persist()
-            write_epoch_output(runs.select("id", F.explode("_alarms").alias("_a")).select(
-                "id", F.timestamp_micros("_a").alias("alarm_at")), out, epoch)
-            last_value = both.groupBy("id").agg(
-                F.max_by("temperature", F.struct("received_at", "seq")).alias("temperature"))
-            pending = runs.where("_last_run").select("id", "_pending")
-            store.write_table(spark, "pending", epoch,
-                              last_value.join(pending, "id", "left").select(*PENDING.names))
-            runs.unpersist()
-        finally:
-            both.unpersist()
-
-    return process
-
-
-def rising_alarms_stream(readings: DataFrame, out: str, checkpoint: str, state_root: str,
-                         hold_us: int = 1_000_000, delay_s: int = 3600):
-    """Sustained-rise alarms of a stream, the same whatever batches bring the readings.
-
-    Readings wait for ``delay_s``; later ones go to ``late`` beside the state.
-    :func:`finish_rising_alarms` ends a bounded input.
-    """
-    process = in_arrival_order(rising_alarms_batch(out, state_root, hold_us), ORDERED_READINGS,
-                               state_root, f"{state_root}/late", delay_s)
-    return readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
-
-
-def finish_rising_alarms(spark: SparkSession, out: str, state_root: str,
-                         hold_us: int = 1_000_000) -> None:
-    release(spark, rising_alarms_batch(out, state_root, hold_us), ORDERED_READINGS, state_root)
-
-
-def read_alarms(spark: SparkSession, out: str) -> DataFrame:
-    return read_epoch_outputs(spark, out, ALARMS)
-
-
 def read_ticks(spark: SparkSession, out: str) -> DataFrame:
     return read_epoch_outputs(spark, out, TICKS)
-
-
-ORDERED_READINGS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                                 T.StructField("temperature", T.DoubleType()),
-                                 T.StructField("received_at", T.TimestampType())])
-GATE_EVENTS = T.StructType([T.StructField("_key", T.StringType()),
-                            T.StructField("_t", T.LongType()),
-                            T.StructField("_prio", T.IntegerType())])
-PASSED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                       T.StructField("ts_ms", T.LongType()),
-                       T.StructField("temperature", T.DoubleType())])
-COMMANDS = T.StructType([T.StructField("sensor_id", T.StringType()),
-                         T.StructField("duration_ms", T.LongType()),
-                         T.StructField("issued_ms", T.LongType())])
-
-
-def tagged_gate_inputs(readings: DataFrame, commands: DataFrame) -> DataFrame:
-    """Both streams as one: readings and commands with a ``_kind`` tag (one query, one
-    clock, and both inputs' progress stored in one checkpoint)."""
-    r = readings.select(F.lit("reading").alias("_kind"), "seq", "id", "ts_ms", "temperature",
-                        F.lit(None).cast("string").alias("sensor_id"),
-                        F.lit(None).cast("bigint").alias("duration_ms"),
-                        F.lit(None).cast("bigint").alias("issued_ms"))
-    c = commands.select(F.lit("command").alias("_kind"), F.lit(None).cast("bigint").alias("seq"),
-                        F.lit(None).cast("string").alias("id"),
-                        F.lit(None).cast("bigint").alias("ts_ms"),
-                        F.lit(None).cast("double").alias("temperature"),
-                        "sensor_id", "duration_ms", "issued_ms")
-    return r.unionByName(c)
-
-
-def control_gate_stream(inputs: DataFrame, out: str, checkpoint: str, state_root: str,
-                        delay_ms: int | None = None):
-    """Let readings through while their sensor's gate is open.
-
-    On a bounded input all readings wait for :func:`finish_control_gate`, since a command for
-    any of them may be in the last file. An endless input needs ``delay_ms``: a reading is then
-    decided once the newest command is that far past its time, against every command received
-    by then. Commands that come even later go to ``late`` beside the state, and open the gate
-    only for readings that still wait. All gate events are kept, since a reading may be of any
-    age.
-    """
-    from eventide.operators.gating import apply_gate, gate_events
-
-    store = EpochStore(state_root)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        passed = store.read_value(spark, "passed", epoch)
-        batch.persist()
-        try:
-            commands = batch.where(F.col("_kind") == "command")
-            late = F.lit(False) if passed is None else F.col("issued_ms") < F.lit(passed)
-            write_epoch_output(commands.where(late).select(*COMMANDS.names), f"{state_root}/late", epoch)
-            if delay_ms is not None:
-                newest = commands.agg(F.max("issued_ms")).first()[0]
-                passed = max((t for t in (passed, newest and newest - delay_ms) if t is not None),
-                             default=None)
-            readings = store.read_table(spark, "held", epoch, PASSED).unionByName(
-                batch.where(F.col("_kind") == "reading").select(*PASSED.names))
-            events = store.read_table(spark, "events", epoch, GATE_EVENTS).unionByName(
-                gate_events(commands))
-            ready = F.lit(False) if passed is None else F.coalesce(F.col("ts_ms") < F.lit(passed), F.lit(True))
-            write_epoch_output(apply_gate(readings.where(ready), events), out, epoch)
-            store.write_table(spark, "events", epoch, events)
-            store.write_table(spark, "held", epoch, readings.where(~ready))
-            store.write_value(spark, "passed", epoch, passed)
-        finally:
-            batch.unpersist()
-
-    return inputs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
-
-
-def finish_control_gate(spark: SparkSession, out: str, state_root: str) -> None:
-    """Decide the readings that still wait, now that no more commands come."""
-    from eventide.operators.gating import apply_gate
-
-    store = EpochStore(state_root)
-    last = store.last_epoch(spark, "held")
-    if last is not None:
-        write_epoch_output(apply_gate(store.read_table(spark, "held", last + 1, PASSED),
-                                      store.read_table(spark, "events", last + 1, GATE_EVENTS)),
-                           out, last + 1)
-
-
-def read_passed(spark: SparkSession, out: str) -> DataFrame:
-    return read_epoch_outputs(spark, out, PASSED)

@@ -3,19 +3,18 @@ and a restarted query must resume from its checkpoint without losing or repeatin
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 from functools import partial
 
 import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventide.plans import hot_items, keytime, logins, sensors
-from eventide.streaming import jobs, sensor_jobs
+from eventide.streaming import jobs, keyed_sensors
 from eventide.streaming.state import read_epoch_outputs
 
 ORDER = {"keytime_lines": "received_at, line_no", "sensor_readings": "received_at, seq",
@@ -86,46 +85,54 @@ def shuffled_dir(small_dir):
     return root
 
 
-def test_alerts_do_not_depend_on_file_order(spark, small_dir, shuffled_dir, tmp_path):
-    for start, finish, read, table_job in (
-            (jobs.jump_alerts_stream, jobs.finish_jump_alerts, lambda s, o: read_epoch_outputs(s, o, jobs.ALERT_SCHEMA), sensors.jump_alerts_query),
-            (sensor_jobs.rising_alarms_stream, sensor_jobs.finish_rising_alarms, sensor_jobs.read_alarms, sensors.rising_alarms_query)):
-        out, ckpt, state = (str(tmp_path / start.__name__ / x) for x in ("out", "ckpt", "state"))
-        jobs.drain(start(jobs.stream_source(spark, shuffled_dir, "sensor_readings"), out, ckpt, state, delay_s=3 * 3600))
-        finish(spark, out, state)
-        assert_same_rows(read(spark, out).toPandas(), table_job(spark, small_dir).toPandas())
-
-
-def test_rows_beyond_the_delay_go_to_the_late_output(spark, shuffled_dir, tmp_path):
-    out, ckpt, state = (str(tmp_path / x) for x in ("out", "ckpt", "state"))
-    jobs.drain(jobs.jump_alerts_stream(jobs.stream_source(spark, shuffled_dir, "sensor_readings"), out, ckpt, state, delay_s=60))
-    assert read_epoch_outputs(spark, f"{state}/late", jobs.READING_SCHEMA).count() > 0
+@pytest.mark.parametrize("start, result, table_job", [
+    (keyed_sensors.jump_alerts_stream, keyed_sensors.JUMPS, sensors.jump_alerts_query),
+    (keyed_sensors.rising_alarms_stream, keyed_sensors.RISES, sensors.rising_alarms_query)])
+def test_alerts_do_not_depend_on_file_order_or_restarts(spark, small_dir, shuffled_dir, tmp_path, start, result, table_job):
+    live, out, ckpt = (str(tmp_path / x) for x in ("sensor_readings.parquet", "out", "ckpt"))
+    os.mkdir(live)
+    last = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").agg({"received_at": "max"}).first()[0]
+    job = lambda clock: start(jobs.stream_source(spark, str(tmp_path), "sensor_readings"), clock, out, ckpt, disorder="3 hours")
+    files = sorted(os.listdir(f"{shuffled_dir}/sensor_readings.parquet"), reverse=True)
+    for file in files:  # the stream stops after each file and starts again
+        shutil.copy(f"{shuffled_dir}/sensor_readings.parquet/{file}", live)
+        keyed_sensors.run_finite(spark, str(tmp_path), job, last if file == files[-1] else None)
+    found = keyed_sensors.on_time(spark, out, result).toPandas()
+    assert_same_rows(found[table_job(spark, small_dir).columns], table_job(spark, small_dir).toPandas())
+
+
+def test_readings_behind_the_clock_are_written_as_late(spark, small_dir, shuffled_dir, tmp_path):
+    out = str(tmp_path / "out")
+    last = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").agg({"received_at": "max"}).first()[0]
+    keyed_sensors.run_finite(spark, str(tmp_path), lambda clock: keyed_sensors.jump_alerts_stream(
+        jobs.stream_source(spark, shuffled_dir, "sensor_readings"), clock, out, str(tmp_path / "ckpt"), threshold=-1.0, disorder="60 seconds"), last)
+    rows = spark.read.schema(keyed_sensors.JUMPS).parquet(out)
+    assert rows.filter("late").count() > 0
+    # With a threshold below 0 every reading comes out once, judged or late, unless it has no temperature.
+    judged = spark.read.parquet(f"{small_dir}/sensor_readings.parquet").filter("temperature IS NOT NULL").select("seq")
+    assert_same_rows(rows.filter("temperature IS NOT NULL").select("seq").toPandas(), judged.toPandas())
 
 
 def test_gate_waits_for_commands_that_come_later(spark, small_dir, shuffled_dir):
-    streamed = jobs.control_gate_stream_query(spark, shuffled_dir).toPandas()
+    streamed = keyed_sensors.control_gate_stream_query(spark, shuffled_dir).toPandas()
     assert_same_rows(streamed, sensors.control_gate_query(spark, small_dir).toPandas())
 
 
-@pytest.mark.parametrize("delay_ms, passed, late", [(None, [1], []), (3600_000, [], [("a", 3600_000, 0)])])
-def test_gate_command_in_a_later_file(spark, tmp_path, delay_ms, passed, late):
+@pytest.mark.parametrize("disorder, passed, late", [(keyed_sensors.ANY_DISORDER, [1], []), ("1 hour", [], [("a", 0, 3600_000)])])
+def test_gate_command_in_a_later_file(spark, tmp_path, disorder, passed, late):
     # Made-up input: the second file opens the gate for a reading of the first, whose own
     # command is two hours newer.
-    reading = {"_kind": "reading", "seq": 1, "id": "a", "ts_ms": 1800_000, "temperature": 20.0}
-    command = {"_kind": "command", "sensor_id": "a", "duration_ms": 3600_000, "issued_ms": 0}
-    commands = "sensor_id string, duration_ms long, issued_ms long"
-    schema = sensor_jobs.tagged_gate_inputs(spark.createDataFrame([], sensor_jobs.PASSED), spark.createDataFrame([], commands)).schema
-    (tmp_path / "in").mkdir()
-    for i, rows in enumerate([[reading, command | {"sensor_id": "b", "issued_ms": 7200_000}], [command]]):
-        path = tmp_path / "in" / f"part-{i}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    out, ckpt, state = (str(tmp_path / x) for x in ("out", "ckpt", "state"))
-    inputs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
-    jobs.drain(sensor_jobs.control_gate_stream(inputs, out, ckpt, state, **({} if delay_ms is None else {"delay_ms": delay_ms})))
-    sensor_jobs.finish_control_gate(spark, out, state)
-    assert [r.seq for r in sensor_jobs.read_passed(spark, out).collect()] == passed
-    assert list(map(tuple, read_epoch_outputs(spark, f"{state}/late", spark.createDataFrame([], commands).schema).collect())) == late
+    readings, commands = "seq long, id string, ts_ms long, temperature double", "sensor_id string, duration_ms long, issued_ms long"
+    spark.createDataFrame([(1, "a", 1800_000, 20.0)], readings).write.parquet(str(tmp_path / "readings"))
+    read = lambda name, schema: spark.readStream.schema(schema).parquet(str(tmp_path / name))
+    job = lambda clock: keyed_sensors.control_gate_stream(read("readings", readings), read("commands", commands), clock, str(tmp_path / "out"),
+                                                          str(tmp_path / "ckpt"), disorder=disorder)
+    for command, last in ((("b", 3600_000, 7200_000), None), (("a", 3600_000, 0), dt.datetime(1970, 1, 1, 3, tzinfo=dt.timezone.utc))):
+        spark.createDataFrame([command], commands).write.mode("append").parquet(str(tmp_path / "commands"))
+        keyed_sensors.run_finite(spark, str(tmp_path), job, last)
+    assert [r.seq for r in keyed_sensors.on_time(spark, str(tmp_path / "out"), keyed_sensors.PASSED).collect()] == passed
+    rows = spark.read.schema(keyed_sensors.PASSED).parquet(str(tmp_path / "out")).filter("late").select("id", "ts_ms", "duration_ms")
+    assert list(map(tuple, rows.collect())) == late
 
 
 def test_late_rows_stream_equals_table_job(spark, small_dir, split_dir):
@@ -134,7 +141,7 @@ def test_late_rows_stream_equals_table_job(spark, small_dir, split_dir):
 
 
 def test_jump_alerts_stream_equals_table_job(spark, small_dir, split_dir):
-    streamed = jobs.jump_alerts_stream_query(spark, split_dir).toPandas()
+    streamed = keyed_sensors.jump_alerts_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed, sensors.jump_alerts_query(spark, small_dir).toPandas())
 
 
@@ -189,7 +196,7 @@ def test_early_firing_stream_equals_table_job(spark, small_dir, split_dir):
 
 
 def test_rising_alarms_stream_equals_table_job(spark, small_dir, split_dir):
-    streamed = jobs.rising_alarms_stream_query(spark, split_dir).toPandas()
+    streamed = keyed_sensors.rising_alarms_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed, sensors.rising_alarms_query(spark, small_dir).toPandas())
 
 
@@ -199,7 +206,7 @@ def test_login_sequence_stream_equals_table_job(spark, small_dir, split_dir):
 
 
 def test_control_gate_stream_equals_table_job(spark, small_dir, split_dir):
-    streamed = jobs.control_gate_stream_query(spark, split_dir).toPandas()
+    streamed = keyed_sensors.control_gate_stream_query(spark, split_dir).toPandas()
     assert_same_rows(streamed, sensors.control_gate_query(spark, small_dir).toPandas())
 
 
