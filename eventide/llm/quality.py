@@ -25,6 +25,8 @@ FEATURE_BITS = 18
 TRAINING_ROWS = 12_000
 #: Features must separate the classes by so many standard errors; the strongest are kept.
 LEAST_SEPARATION, MOST_FEATURES = 4.5, 1500
+#: The fit turns so many examples into numbers at a time.
+BLOCK_ROWS = 1000
 PENALTY = 2.0
 #: Documents of at least this quality are kept.
 THRESHOLD = 0.5
@@ -85,15 +87,20 @@ def fit(examples: list[np.ndarray], good: np.ndarray) -> Classifier:
     kept = kept[separation[kept] >= LEAST_SEPARATION]
     place = np.full(size, -1)
     place[kept] = np.arange(len(kept))
-    x = np.zeros((len(good), len(kept) + 1))
-    x[:, -1] = 1
+    x = np.zeros((len(good), len(kept) + 1), bool)
+    x[:, -1] = True
     inside = place[column] >= 0
-    x[row[inside], place[column[inside]]] = 1
+    x[row[inside], place[column[inside]]] = True
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], PENALTY)
     penalty[-1] = 1e-6
     for _ in range(12):  # Newton's method; converges within a few steps
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - good) + penalty * w)
+        slope, curve = penalty * w, np.diag(penalty)
+        for low in range(0, len(x), BLOCK_ROWS):  # as numbers the whole table would take several hundred MB
+            part = x[low:low + BLOCK_ROWS].astype(np.float64)
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += part.T @ (p - good[low:low + BLOCK_ROWS])
+            curve += (part * (p * (1 - p))[:, None]).T @ part
+        w -= np.linalg.solve(curve, slope)
     weights[kept] = w[:-1]
     return Classifier(weights, float(w[-1]))
 
