@@ -295,17 +295,19 @@ def load_distinct_behavior(spark: SparkSession, lines: DataFrame, table_path: st
     """
     key = ["user_id", "item_id", "category_id", "behavior", "ts"]
     fresh = behavior_records(lines).select("msg_offset", *key, F.to_date("ts").alias("event_date")).distinct()
-    dates = fresh.select("event_date").distinct()
+    # Broadcast, since a join by date would send all lines of a day to one task.
+    dates = F.broadcast(behavior_records(lines).select(F.to_date("ts").alias("event_date")).distinct())
     lines_path = f"{table_path.rstrip('/')}_lines"
 
     def loaded() -> DataFrame:
         return read_if_present(spark, lines_path, fresh.schema).join(dates, "event_date", "left_semi")
 
+    # Rebalancing gives a short day one file and deals a long one over many tasks.
     (fresh.join(loaded().select("event_date", "msg_offset"), ["event_date", "msg_offset"], "left_anti")
-     .write.mode("append").partitionBy("event_date").parquet(lines_path))
+     .hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(lines_path))
     (loaded().groupBy(*key, "event_date")
      .agg(F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
-     .select(*key, "first_offset", "copies", "event_date")
+     .select(*key, "first_offset", "copies", "event_date").hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(table_path))
     rejected = keep_where(parse_behavior(lines), ~F.col("valid"), ["msg_offset", "value"])

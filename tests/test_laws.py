@@ -174,3 +174,17 @@ def test_key_time_ingest_stream_routes_every_line_once(spark, small_dir):
     assert valid.count() == keytime.ingest_key_time_lines_query(spark, small_dir).count()
     assert (valid.count() + spark.read.parquet(f"{root}/quarantine").count()
             == spark.read.parquet(f"{small_dir}/keytime_lines.parquet").count())
+
+
+def test_short_days_are_stored_in_one_file(spark, tmp_path):
+    # Made-up log lines: 40 visitors on each of three days.
+    lines = spark.createDataFrame([(i, f"{i},7,1,pv,{i % 3 * 86400}", None) for i in range(120)],
+                                  "msg_offset long, value string, received_at timestamp")
+    table = tmp_path / "records"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot_items.load_distinct_behavior(spark, lines, str(table), str(tmp_path / "quarantine"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spark.read.parquet(str(table)).count() == 120
+    assert [len(list(day.glob("*.parquet"))) for day in table.glob("event_date=*")] == [1, 1, 1]
