@@ -5,8 +5,9 @@ until the clock, which all sensors share, has passed them, and are then judged i
 clock is a watermark: it stays ``disorder`` behind the newest row. What comes behind it is
 written to the same table, marked as late.
 
-Waiting rows are kept in spans of ten minutes and judged span by span, so a worker holds only
-one span of one sensor, however long a busy sensor's history is.
+Waiting rows are kept in spans of ten minutes, in one part for each batch that brought some, so
+storing rows never rewrites those that wait already. They are judged span by span: a worker holds
+only one span of one sensor, or a block of short ones, however long a busy sensor's history is.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ from eventide.streaming import jobs
 from eventide.streaming.silence import ANY_DISORDER, end_of_input
 
 SPAN_US = 600_000_000
+#: Short spans are judged together until they hold this many rows.
+BLOCK_ROWS = 100_000
 ROW = np.dtype([("at", np.int64), ("seq", np.int64), ("temperature", np.float64)])
+GATE_EVENT = np.dtype([("at", np.int64), ("opens", np.bool_)])
 CLOCK = "at timestamp"
 
 JUMPS = "seq long, id string, temperature double, delta double, late boolean"
@@ -41,7 +45,8 @@ class InOrder(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getMapState("waiting", "span long", "rows binary")
+        self.waiting = handle.getMapState("waiting", "span long, part long", "rows binary")
+        self.parts = handle.getValueState("parts", "stored long")
 
     def judge(self, sensor: str, rows: np.ndarray) -> pd.DataFrame:
         """Results of the next rows of a sensor."""
@@ -62,25 +67,38 @@ class InOrder(StatefulProcessor):
         rows = np.empty(len(batch), ROW)
         for name in ROW.names:
             rows[name] = batch[name]
-        span = rows["at"] // SPAN_US
-        for number in np.unique(span).tolist():
-            before = self.waiting.getValue((number,))[0] if self.waiting.containsKey((number,)) else b""
-            self.waiting.updateValue((number,), (bytes(before) + rows[span == number].tobytes(),))
-        self.wake(int(rows["at"].max()))
+        rows = rows[np.argsort(rows["at"], kind="stable")]
+        spans, starts = np.unique(rows["at"] // SPAN_US, return_index=True)
+        part = self.parts.get()[0] if self.parts.exists() else 0
+        self.parts.update((part + 1,))
+        for number, some in zip(spans.tolist(), np.split(rows, starts[1:])):
+            self.waiting.updateValue((number, part), (some.tobytes(),))
+        self.wake(int(rows["at"][-1]))
 
     def wake(self, at: int) -> None:
         """Have the sensor looked at when the clock reaches ``at``."""
         self.handle.registerTimer(-(-at // 1000))
 
     def release(self, sensor: str, clock: int) -> Iterator[pd.DataFrame]:
-        for number in sorted(number for number, in self.waiting.keys() if number * SPAN_US <= clock):
-            rows = np.frombuffer(bytes(self.waiting.getValue((number,))[0]), ROW)
+        parts: dict[int, list[int]] = {}
+        for number, part in self.waiting.keys():
+            if number * SPAN_US <= clock:
+                parts.setdefault(number, []).append(part)
+        block: list[np.ndarray] = []
+        for number in sorted(parts):
+            rows = np.concatenate([np.frombuffer(bytes(self.waiting.getValue((number, part))[0]), ROW) for part in parts[number]])
+            for part in parts[number]:
+                self.waiting.removeKey((number, part))
             ready = rows["at"] <= clock
-            if ready.all():
-                self.waiting.removeKey((number,))
-            else:
-                self.waiting.updateValue((number,), (rows[~ready].tobytes(),))
-            yield self.judge(sensor, np.sort(rows[ready], order=["at", "seq"]))
+            if not ready.all():
+                self.waiting.updateValue((number, parts[number][0]), (rows[~ready].tobytes(),))
+                rows = rows[ready]
+            block.append(rows[np.lexsort((rows["temperature"], rows["seq"], rows["at"]))])
+            if sum(map(len, block)) >= BLOCK_ROWS:
+                yield self.judge(sensor, np.concatenate(block))
+                block = []
+        if block:
+            yield self.judge(sensor, np.concatenate(block))
 
     def handleInputRows(self, key, rows, timerValues):
         clock = self.clock(timerValues)
@@ -171,13 +189,21 @@ class Gate(InOrder):
 
     def init(self, handle) -> None:
         super().init(handle)
-        self.events = handle.getListState("events", "at long, opens boolean")
+        self.events = handle.getListState("events", "events binary")
+        self.ordered = None
+
+    def release(self, sensor, clock):
+        self.ordered = None
+        yield from super().release(sensor, clock)
 
     def judge(self, sensor, rows):
-        events = sorted(tuple(e) for e in self.events.get()) if self.events.exists() else []
-        # At equal times closings come first, so the opening is the last event.
-        last = np.searchsorted(np.array([at for at, _ in events], np.int64), rows["at"], "right")
-        rows = rows[np.array([False] + [opens for _, opens in events])[last]]
+        if self.ordered is None:  # once for all blocks that are released together
+            stored = [np.frombuffer(bytes(e), GATE_EVENT) for e, in self.events.get()] if self.events.exists() else []
+            events = np.concatenate([np.empty(0, GATE_EVENT), *stored])
+            # At equal times closings come first, so the opening is the last event.
+            self.ordered = events[np.lexsort((events["opens"], events["at"]))]
+        last = np.searchsorted(self.ordered["at"], rows["at"], "right")
+        rows = rows[np.append(False, self.ordered["opens"])[last]]
         return pd.DataFrame({"seq": rows["seq"], "id": sensor, "ts_ms": rows["at"] // 1000, "temperature": rows["temperature"],
                              "duration_ms": pd.Series([None] * len(rows), dtype="Int64"), "late": False})
 
@@ -192,8 +218,10 @@ class Gate(InOrder):
             command = batch["duration_ms"] > 0
             commands = batch[command]
             if len(commands):
-                ends = commands["at"] + commands["duration_ms"] * 1000
-                self.events.appendList([(at, True) for at in commands["at"].tolist()] + [(at, False) for at in ends.tolist()])
+                events = np.empty(2 * len(commands), GATE_EVENT)
+                events["at"] = np.append(commands["at"], commands["at"] + commands["duration_ms"] * 1000)
+                events["opens"] = np.arange(len(events)) < len(commands)
+                self.events.appendValue((events.tobytes(),))
                 late = commands["at"] <= clock
                 if late.any():
                     yield self.late(key[0], commands[late])
