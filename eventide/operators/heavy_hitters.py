@@ -1,14 +1,15 @@
 """Approximate top-N per sliding window for very large catalogues.
 
 Counting every (window, item) pair exactly shuffles one row per pair, which grows with the
-catalogue. Here each map task counts its own views per (window, item) and forwards only the
-items whose local count exceeds ``epsilon`` times its local views of that window, plus its
-local top N. The forwarded counts are summed per (window, item) after one shuffle.
+catalogue. Here each map task counts its views per (window, item) in blocks of bounded size and
+forwards only the items whose count in a block exceeds ``epsilon`` times the block's views of
+that window, plus the block's top N. The forwarded counts are summed per (window, item) after
+one shuffle.
 
 Guarantees, with V a window's views, c an item's exact count and e = epsilon * V: every
-estimate lies in [c - e, c] (an item loses at most epsilon of each task's share); ranking
+estimate lies in [c - e, c] (an item loses at most epsilon of each block's share); ranking
 by estimate lists every item with c > C3 + 2e and no item with c < C3 - 2e (C3 the N-th
-exact count); and since every task forwards its local top N, each window keeps at least
+exact count); and since every block forwards its top N, each window keeps at least
 min(N, its item count) items.
 """
 
@@ -23,24 +24,17 @@ from eventide.operators.ranking import top_n
 from eventide.operators.windows import duration_micros
 
 LOCAL_SCHEMA = "window_end_us long, item_id long, local_count long"
+#: Pairs of a pane and an item that a task counts before it forwards the heavy ones.
+BLOCK_PAIRS = 100_000
 
 
 def _local_heavy_hitters(size_us: int, slide_us: int, n: int, epsilon: float):
     fan_out = size_us // slide_us
 
-    def combine(batches):
-        partial = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pane = np.floor_divide(pdf["ts_us"].to_numpy(), slide_us)
-            per_pane = (pd.DataFrame({"pane": pane, "item_id": pdf["item_id"].to_numpy()})
-                        .value_counts().rename("c").reset_index())
-            partial.append(per_pane)
-        if not partial:
-            return
-        panes = (pd.concat(partial).groupby(["pane", "item_id"], sort=False)["c"].sum()
-                 .reset_index())
+    def total(counts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(counts).groupby(["pane", "item_id"], sort=False)["c"].sum().reset_index()
+
+    def heavy(panes: pd.DataFrame) -> pd.DataFrame:
         ends = np.repeat(panes["pane"].to_numpy(), fan_out) + np.tile(
             np.arange(1, fan_out + 1), len(panes))
         windows = pd.DataFrame({"window_end_us": ends * slide_us,
@@ -52,9 +46,27 @@ def _local_heavy_hitters(size_us: int, slide_us: int, n: int, epsilon: float):
                                   ascending=[True, False, True])
         local["rank"] = local.groupby("window_end_us").cumcount()
         kept = local[(local["c"] > epsilon * local["views"]) | (local["rank"] < n)]
-        yield kept.rename(columns={"c": "local_count"})[
+        return kept.rename(columns={"c": "local_count"})[
             ["window_end_us", "item_id", "local_count"]]
 
+    def combine(batches):
+        counts, pairs = [], 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pane = np.floor_divide(pdf["ts_us"].to_numpy(), slide_us)
+            counts.append(pd.DataFrame({"pane": pane, "item_id": pdf["item_id"].to_numpy()})
+                          .value_counts().rename("c").reset_index())
+            pairs += len(counts[-1])
+            if pairs > BLOCK_PAIRS:
+                counts = [total(counts)]
+                pairs = len(counts[0])
+                if pairs > BLOCK_PAIRS // 2:
+                    yield heavy(counts[0])
+                    counts, pairs = [], 0
+        if counts:
+            yield heavy(total(counts))
+
     return combine
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
+from eventide.operators import heavy_hitters
 from eventide.operators.heavy_hitters import approx_top_n
 from eventide.plans import hot_items
 
@@ -27,3 +29,13 @@ def test_approx_top3_guarantees(spark, small_dir, epsilon):
             assert exact_count >= c3 - 2 * e
         listed = set(got["item_id"])
         assert all(item in listed for item, c in counts.items() if c > c3 + 2 * e)
+
+
+def test_a_long_task_forwards_its_counts_in_blocks(monkeypatch):
+    monkeypatch.setattr(heavy_hitters, "BLOCK_PAIRS", 100)
+    # Made-up views: item 0 has half of them, the others one each.
+    batches = [pd.DataFrame({"ts_us": 0, "item_id": [0, i]}) for i in range(1, 1001)]
+    blocks = list(heavy_hitters._local_heavy_hitters(10, 10, 1, 0.05)(batches))
+    assert len(blocks) > 5
+    counts = pd.concat(blocks).groupby("item_id")["local_count"].sum()
+    assert counts.to_dict() == {0: 1000}
