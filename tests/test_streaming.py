@@ -162,6 +162,14 @@ def test_topic_to_index_stream_equals_table_job(spark, small_dir, split_dir):
     assert_same_rows(streamed, hot_items.hot_item_to_index(spark, small_dir).toPandas())
 
 
+@pytest.mark.parametrize("stream, table_job", [
+    (jobs.hot_item_documents_query, lambda *tables: hot_items.hot_item_documents(hot_items.hot_item_to_index(*tables))),
+])
+def test_item_counts_are_dealt_over_tasks_by_their_number(spark, small_dir, split_dir, monkeypatch, stream, table_job):
+    monkeypatch.setattr(jobs, "COUNTS_PER_TASK", 200)
+    assert_same_rows(stream(spark, split_dir).toPandas(), table_job(spark, small_dir).toPandas())
+
+
 def test_freezing_and_feed_streams_deliver_every_row_once(spark, small_dir, split_dir):
     alerts = jobs.freezing_alerts_stream_query(spark, split_dir).toPandas()
     assert_same_rows(alerts, sensors.freezing_alerts_query(spark, small_dir).toPandas())
