@@ -166,6 +166,7 @@ def test_topic_to_index_stream_equals_table_job(spark, small_dir, split_dir):
     (jobs.hot_item_documents_query, lambda *tables: hot_items.hot_item_documents(hot_items.hot_item_to_index(*tables))),
     (jobs.hot_item_topic_to_index_query, hot_items.hot_item_to_index),
     (jobs.hot_items_stream_query, hot_items.hot_items_stream_batch),
+    (jobs.item_view_counts_stream_query, hot_items.item_view_counts_stream_batch),
 ])
 def test_item_counts_are_dealt_over_tasks_by_their_number(spark, small_dir, split_dir, monkeypatch, stream, table_job):
     monkeypatch.setattr(jobs, "COUNTS_PER_TASK", 200)
