@@ -81,3 +81,11 @@ def test_gate_events_are_read_once_for_many_short_spans():
     passed = pd.concat(gate.release("a", 20 * keyed_sensors.SPAN_US))
     assert passed["seq"].tolist() == list(range(10))
     assert states["events"].reads == 1
+
+
+def test_waiting_rows_are_stored_once():
+    jumps, states = started(keyed_sensors.Jumps(1.7))
+    for i in range(10):
+        jumps.wait(batch(i * 100, 100, 1000))
+    assert states["waiting"].written == 1000 * keyed_sensors.ROW.itemsize
+    assert sum(map(len, jumps.release("a", 10**9))) == 999 and not states["waiting"].entries
