@@ -13,7 +13,7 @@ from eventide.operators.windows import window_apply
 from eventide.plans import hot_items
 from eventide.sinks.console import show
 from eventide.sinks.keyvalue import hash_entries, write_hash
-from eventide.sinks.search import sensor_documents, write_documents
+from eventide.sinks.search import bulk_items, read_index, sensor_documents, store_requests, write_documents
 from eventide.sources.inline import from_rows
 from eventide.sources.text import read_lines
 
@@ -101,3 +101,15 @@ def test_window_apply_sees_whole_windows(spark):
     got = window_apply(df, ["id"], "ts", "5 seconds", spread,
                        "id string, window_end timestamp, spread double").collect()
     assert sorted(r.spread for r in got) == [0.0, 1.0]
+
+
+def test_bulk_requests_keep_every_document(spark, tmp_path):
+    # Made-up documents with characters that JSON and the request's lines treat specially.
+    texts = ['a "quoted" text', "two\nlines", "窗口", "back\\slash"]
+    rows = [(f"id {i}\"", "notes", json.dumps({"data": text})) for i, text in enumerate(texts * 5)]
+    documents = spark.createDataFrame(rows, "doc_id string, index string, document string").coalesce(1)
+    action, document, end = bulk_items(documents).first()["item"].split("\n")
+    assert json.loads(action) == {"index": {"_index": "notes", "_id": 'id 0"'}} and document == rows[0][2] and not end
+    store_requests(documents, str(tmp_path / "index"), batch_docs=3)
+    assert spark.read.parquet(str(tmp_path / "index")).count() == 7
+    assert sorted(map(tuple, read_index(spark, str(tmp_path / "index")).collect())) == sorted(rows)
