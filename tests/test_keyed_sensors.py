@@ -89,3 +89,11 @@ def test_waiting_rows_are_stored_once():
         jumps.wait(batch(i * 100, 100, 1000))
     assert states["waiting"].written == 1000 * keyed_sensors.ROW.itemsize
     assert sum(map(len, jumps.release("a", 10**9))) == 999 and not states["waiting"].entries
+
+
+def test_short_spans_are_judged_together():
+    rises, _ = started(keyed_sensors.Rises(1_000_000))
+    rises.wait(batch(0, 50, keyed_sensors.SPAN_US))
+    results = list(rises.release("a", 50 * keyed_sensors.SPAN_US))
+    # Every second reading is higher, and the next one comes after the hold time.
+    assert len(results) == 1 and len(results[0]) == 24
