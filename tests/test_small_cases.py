@@ -13,6 +13,7 @@ from eventide.operators.early_firing import early_firing_counts
 from eventide.operators.gating import gate
 from eventide.operators.ingest import parse_behavior, parse_key_time
 from eventide.operators.lateness import lateness_firings, with_clock
+from eventide.operators.ordering import global_prior_max
 from eventide.operators.windows import window_aggregate
 from eventide.plans import keytime, logins
 from eventide.plans.hot_items import hot_items, item_view_counts
@@ -70,6 +71,14 @@ def test_late_rows_against_ascending_watermark(spark):
     assert equal.where("is_late").count() == 0
 
 
+def test_tasks_of_the_clock_do_not_grow_with_the_table(spark):
+    lines = spark.range(20_000).select("id", F.timestamp_seconds("id").alias("ts"), F.timestamp_seconds("id").alias("received_at"))
+    clocked = global_prior_max(lines.withColumn("_us", F.unix_micros("ts")), "received_at", ["received_at", "id"], "_us", rows_per_bucket=200)
+    assert clocked.where("coalesce(prior_max, -1000000) != (id - 1) * 1000000").count() == 0
+    # Four shuffle partitions would get 5,000 rows each.
+    assert max(n for _, n in clocked.groupBy(F.spark_partition_id()).count().collect()) <= 2_000
+
+
 def test_watermark_trace_first_line_has_none(spark):
     trace = keytime.watermark_trace(with_clock(key_lines(spark, [20, 25, 22]), keytime.ARRIVAL))
     marks = [r.watermark for r in trace.orderBy("line_no").collect()]
