@@ -46,6 +46,7 @@ class InOrder(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.waiting = handle.getMapState("waiting", "span long, part long", "rows binary")
+        #: Number of parts that were stored, as long as rows wait.
         self.parts = handle.getValueState("parts", "stored long")
 
     def judge(self, sensor: str, rows: np.ndarray) -> pd.DataFrame:
@@ -80,10 +81,17 @@ class InOrder(StatefulProcessor):
         self.handle.registerTimer(-(-at // 1000))
 
     def release(self, sensor: str, clock: int) -> Iterator[pd.DataFrame]:
+        # Each stored part has its timer. The first to expire releases all, and searching the
+        # state again for the others would pass over everything that was removed.
+        if not self.parts.exists():
+            return
         parts: dict[int, list[int]] = {}
+        left = False
         for number, part in self.waiting.keys():
             if number * SPAN_US <= clock:
                 parts.setdefault(number, []).append(part)
+            else:
+                left = True
         block: list[np.ndarray] = []
         for number in sorted(parts):
             rows = np.concatenate([np.frombuffer(bytes(self.waiting.getValue((number, part))[0]), ROW) for part in parts[number]])
@@ -93,10 +101,13 @@ class InOrder(StatefulProcessor):
             if not ready.all():
                 self.waiting.updateValue((number, parts[number][0]), (rows[~ready].tobytes(),))
                 rows = rows[ready]
+                left = True
             block.append(rows[np.lexsort((rows["temperature"], rows["seq"], rows["at"]))])
             if sum(map(len, block)) >= BLOCK_ROWS:
                 yield self.judge(sensor, np.concatenate(block))
                 block = []
+        if not left:
+            self.parts.clear()
         if block:
             yield self.judge(sensor, np.concatenate(block))
 

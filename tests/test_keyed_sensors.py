@@ -12,7 +12,7 @@ class State:
     """Keeps one state in memory and counts what is read and written."""
 
     def __init__(self):
-        self.entries, self.value, self.items, self.written, self.reads = {}, None, [], 0, 0
+        self.entries, self.value, self.items, self.written, self.reads, self.searches = {}, None, [], 0, 0, 0
 
     def exists(self):
         return self.value is not None or bool(self.items)
@@ -24,10 +24,14 @@ class State:
     def update(self, value):
         self.value = value
 
+    def clear(self):
+        self.value = None
+
     def appendValue(self, value):
         self.items.append(value)
 
     def keys(self):
+        self.searches += 1
         return iter(list(self.entries))
 
     def containsKey(self, key):
@@ -91,6 +95,17 @@ def test_waiting_rows_are_stored_once():
     assert sum(map(len, jumps.release("a", 10**9))) == 999 and not states["waiting"].entries
 
 
+def test_state_is_searched_once_when_many_timers_expire_together():
+    jumps, states = started(keyed_sensors.Jumps(1.7))
+    for i in range(10):
+        jumps.wait(batch(i * 100, 100, 1000))
+    assert sum(map(len, jumps.release("a", 500_000))) == 500
+    assert [sum(map(len, jumps.release("a", 10**9))) for _ in range(9)] == [499] + [0] * 8
+    assert states["waiting"].searches == 2
+    jumps.wait(batch(10**6, 100, 1000))
+    assert sum(map(len, jumps.release("a", 10**10))) == 100
+
+
 def test_short_spans_are_judged_together():
     rises, _ = started(keyed_sensors.Rises(1_000_000))
     rises.wait(batch(0, 50, keyed_sensors.SPAN_US))
