@@ -112,3 +112,16 @@ def test_short_spans_are_judged_together():
     results = list(rises.release("a", 50 * keyed_sensors.SPAN_US))
     # Every second reading is higher, and the next one comes after the hold time.
     assert len(results) == 1 and len(results[0]) == 24
+
+
+def test_alarms_search_the_state_once_for_all_expired_timers():
+    rises, states = started(keyed_sensors.Rises(1_000_000))
+
+    class Clock:
+        def getCurrentWatermarkInMs(self):
+            return 10**9
+
+    for i in range(10):
+        rises.wait(batch(i * 5, 5, keyed_sensors.SPAN_US))
+    alarms = [len(found) for _ in range(10) for found in rises.handleExpiredTimer(("a",), Clock(), None)]
+    assert sum(alarms) == 25 and states["waiting"].searches == 1
