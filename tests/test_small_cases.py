@@ -79,6 +79,14 @@ def test_tasks_of_the_clock_do_not_grow_with_the_table(spark):
     assert max(n for _, n in clocked.groupBy(F.spark_partition_id()).count().collect()) <= 2_000
 
 
+def test_clock_deals_its_rows_evenly_to_tasks(spark):
+    lines = spark.range(20_000).select("id", F.timestamp_seconds("id").alias("received_at"), (F.col("id") * 7 % 1000).alias("_us"))
+    clocked = global_prior_max(lines, "received_at", ["received_at", "id"], "_us", rows_per_bucket=1_000)
+    tasks = [n for _, n in clocked.groupBy(F.spark_partition_id()).count().collect()]
+    # Dealt by their hash, several buckets would share a task.
+    assert sum(tasks) == 20_000 and max(tasks) <= 1_100
+
+
 def test_watermark_trace_first_line_has_none(spark):
     trace = keytime.watermark_trace(with_clock(key_lines(spark, [20, 25, 22]), keytime.ARRIVAL))
     marks = [r.watermark for r in trace.orderBy("line_no").collect()]
