@@ -8,6 +8,10 @@ written to the same table, marked as late.
 Waiting rows are kept in spans of ten minutes, in one part for each batch that brought some, so
 storing rows never rewrites those that wait already. They are judged span by span: a worker holds
 only one span of one sensor, or a block of short ones, however long a busy sensor's history is.
+The few rows of a short batch stay in one part, under their first span, as each part costs a call.
+
+Spark hands rows to a stateful processor one by one, which takes longer than judging them. So a
+sensor's rows are packed before, some hundred into one.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +34,12 @@ from eventide.streaming.silence import ANY_DISORDER, end_of_input
 SPAN_US = 600_000_000
 #: Short spans are judged together until they hold this many rows.
 BLOCK_ROWS = 100_000
+#: A batch of so many rows is one part, whatever spans it covers.
+SHORT_BATCH = 5_000
+#: Spark keeps up to 10,000 packs in one Arrow batch, so a pack must stay small.
+PACK_ROWS = 200
+#: Rows of all sensors that are packed together.
+PACKED_AT_ONCE = 500_000
 ROW = np.dtype([("at", np.int64), ("seq", np.int64), ("temperature", np.float64)])
 GATE_EVENT = np.dtype([("at", np.int64), ("opens", np.bool_)])
 CLOCK = "at timestamp"
@@ -40,6 +51,59 @@ RISES = "id string, alarm_at timestamp, seq long, late boolean"
 PASSED = "seq long, id string, ts_ms long, temperature double, duration_ms long, late boolean"
 
 
+def pack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Packs (id, rows) of at most ``PACK_ROWS`` rows of one sensor, in the order they come."""
+    def packs(some: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(some).combine_chunks()
+        ids = table["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        sensors = ids.indices.to_numpy()
+        order = np.argsort(sensors, kind="stable")
+        rows = np.empty(len(order), kind)
+        for name in kind.names:
+            rows[name] = table[name].to_numpy()[order]
+        firsts = np.flatnonzero(np.diff(sensors[order], prepend=-1))
+        ends = np.append(firsts[1:], len(order))
+        starts = np.concatenate([np.arange(first, end, PACK_ROWS) for first, end in zip(firsts, ends)])
+        cuts = np.append(starts, len(order)) * kind.itemsize
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(rows)])
+        return pa.record_batch([ids.dictionary.take(pa.array(sensors[order][starts])), packed], ["id", "rows"])
+
+    some, n = [], 0
+    for batch in batches:
+        some.append(batch)
+        n += len(batch)
+        if n >= PACKED_AT_ONCE:
+            yield packs(some)
+            some, n = [], 0
+    if n:
+        yield packs(some)
+
+
+class Unpacking(StatefulProcessor):
+    """Hands packed rows to a processor, in blocks."""
+
+    def __init__(self, processor: StatefulProcessor, kind: np.dtype):
+        self.processor, self.kind = processor, kind
+
+    def init(self, handle) -> None:
+        self.processor.init(handle)
+
+    def blocks(self, packs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in packs:
+            rows = some["rows"].tolist()
+            for i in range(0, len(rows), BLOCK_ROWS // PACK_ROWS):
+                yield pd.DataFrame(np.frombuffer(b"".join(rows[i:i + BLOCK_ROWS // PACK_ROWS]), self.kind))
+
+    def handleInputRows(self, key, rows, timerValues):
+        yield from self.processor.handleInputRows(key, self.blocks(rows), timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield from self.processor.handleExpiredTimer(key, timerValues, expiredTimerInfo)
+
+    def close(self) -> None:
+        self.processor.close()
+
+
 class InOrder(StatefulProcessor):
     """Hands each sensor's rows to ``judge`` in order, once the clock has passed them."""
 
@@ -69,12 +133,18 @@ class InOrder(StatefulProcessor):
         for name in ROW.names:
             rows[name] = batch[name]
         rows = rows[np.argsort(rows["at"], kind="stable")]
+        self.store(rows)
+        self.wake(int(rows["at"][-1]))
+
+    def store(self, rows: np.ndarray) -> None:
+        """Keep rows, ordered by time, as a new part of each span."""
         spans, starts = np.unique(rows["at"] // SPAN_US, return_index=True)
+        if len(rows) <= SHORT_BATCH:
+            spans, starts = spans[:1], starts[:1]
         part = self.parts.get()[0] if self.parts.exists() else 0
         self.parts.update((part + 1,))
         for number, some in zip(spans.tolist(), np.split(rows, starts[1:])):
             self.waiting.updateValue((number, part), (some.tobytes(),))
-        self.wake(int(rows["at"][-1]))
 
     def wake(self, at: int) -> None:
         """Have the sensor looked at when the clock reaches ``at``."""
@@ -93,20 +163,21 @@ class InOrder(StatefulProcessor):
             else:
                 left = True
         block: list[np.ndarray] = []
-        for number in sorted(parts):
-            rows = np.concatenate([np.frombuffer(bytes(self.waiting.getValue((number, part))[0]), ROW) for part in parts[number]])
+        later = np.empty(0, ROW)
+        numbers = sorted(parts)
+        for number, following in zip(numbers, [*numbers[1:], None]):
+            rows = np.concatenate([later, *(np.frombuffer(bytes(self.waiting.getValue((number, part))[0]), ROW) for part in parts[number])])
             for part in parts[number]:
                 self.waiting.removeKey((number, part))
-            ready = rows["at"] <= clock
-            if not ready.all():
-                self.waiting.updateValue((number, parts[number][0]), (rows[~ready].tobytes(),))
-                rows = rows[ready]
-                left = True
+            ready = rows["at"] <= clock if following is None else rows["at"] < following * SPAN_US
+            later, rows = rows[~ready], rows[ready]
             block.append(rows[np.lexsort((rows["temperature"], rows["seq"], rows["at"]))])
             if sum(map(len, block)) >= BLOCK_ROWS:
                 yield self.judge(sensor, np.concatenate(block))
                 block = []
-        if not left:
+        if len(later):
+            self.store(later[np.argsort(later["at"], kind="stable")])
+        elif not left:
             self.parts.clear()
         if block:
             yield self.judge(sensor, np.concatenate(block))
@@ -158,8 +229,8 @@ class Rises(InOrder):
         self.carried = handle.getValueState("carried", "temperature double, due long")
 
     def alarms(self, sensor: str, due: list[int]) -> pd.DataFrame:
-        return pd.DataFrame({"id": sensor, "alarm_at": pd.to_datetime(pd.Series(due, dtype="int64"), unit="us", utc=True),
-                             "seq": pd.Series([None] * len(due), dtype="Int64"), "late": False})
+        none = pd.arrays.IntegerArray(np.zeros(len(due), np.int64), np.ones(len(due), np.bool_))
+        return pd.DataFrame({"id": sensor, "alarm_at": pd.DatetimeIndex(np.array(due, "datetime64[us]"), tz="UTC"), "seq": none, "late": False})
 
     def judge(self, sensor, rows):
         before, due = self.carried.get() if self.carried.exists() else (0.0, None)
@@ -246,11 +317,13 @@ def judged(rows: DataFrame, moves: DataFrame, processor: StatefulProcessor, resu
     instants that move the clock. A restart goes on from ``checkpoint``.
     """
     ensure_keyed_state(rows.sparkSession)
+    kind = np.dtype([(name, np.float64 if of == "double" else np.int64) for name, of in rows.dtypes if name != "id"])
+    packed = rows.repartition("id").mapInArrow(lambda batches: pack(batches, kind), "id string, rows binary")
     # Spark silently drops what is behind the watermark, but never a row without a time. So rows
     # go without one, and the instants beside them end once the watermark has seen them.
-    events = (rows.withColumn("clock", F.lit(None).cast("timestamp")).unionByName(moves.select(F.col("at").alias("clock")), allowMissingColumns=True)
+    events = (packed.withColumn("clock", F.lit(None).cast("timestamp")).unionByName(moves.select(F.col("at").alias("clock")), allowMissingColumns=True)
               .withWatermark("clock", disorder).filter("clock IS NULL"))
-    results = events.groupBy("id").transformWithStateInPandas(statefulProcessor=processor, outputStructType=result, outputMode="Append", timeMode="EventTime")
+    results = events.groupBy("id").transformWithStateInPandas(statefulProcessor=Unpacking(processor, kind), outputStructType=result, outputMode="Append", timeMode="EventTime")
     return (results.writeStream.format("parquet").partitionBy("late").option("path", out).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from eventide.streaming import keyed_sensors
 
@@ -125,3 +126,30 @@ def test_alarms_search_the_state_once_for_all_expired_timers():
         rises.wait(batch(i * 5, 5, keyed_sensors.SPAN_US))
     alarms = [len(found) for _ in range(10) for found in rises.handleExpiredTimer(("a",), Clock(), None)]
     assert sum(alarms) == 25 and states["waiting"].searches == 1
+
+
+def test_rows_are_packed_by_sensor_and_unpacked_in_order():
+    kind = np.dtype([("at", np.int64), ("seq", np.int64), ("temperature", np.float64)])
+    rows = pd.DataFrame({"id": (["a", "b", None, "a"] * 250), "at": range(1000), "seq": range(1000, 2000), "temperature": [None, 1.5, 2.5, 3.5] * 250})
+    batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=300)
+    packs = pa.Table.from_batches(keyed_sensors.pack(iter(batches), kind)).to_pandas()
+    assert len(packs) == 7  # for 500, 250 and 250 rows
+    unpacking = keyed_sensors.Unpacking(keyed_sensors.Jumps(1.7), kind)
+    for sensor in ("a", "b", None):
+        found = pd.concat(unpacking.blocks([packs[packs["id"].isna() if sensor is None else packs["id"] == sensor]]), ignore_index=True)
+        expected = rows[rows["id"].isna() if sensor is None else rows["id"] == sensor].drop(columns="id").reset_index(drop=True)
+        pd.testing.assert_frame_equal(found, expected)
+
+
+def test_short_batches_are_one_part_and_judged_in_order():
+    jumps, states = started(keyed_sensors.Jumps(1.7))
+    judged = []
+    jumps.judge = lambda _sensor, rows: judged.extend(rows["seq"].tolist()) or pd.DataFrame()
+    span = keyed_sensors.SPAN_US
+    for first in (3, 0, 1, 2):  # every fourth reading, so the batches overlap
+        jumps.wait(batch(first, 40, span // 3).iloc[::4])
+    assert len(states["waiting"].entries) == 4
+    list(jumps.release("a", 5 * span))
+    assert judged == list(range(16))
+    list(jumps.release("a", 100 * span))
+    assert judged == list(range(40)) and not states["waiting"].entries
