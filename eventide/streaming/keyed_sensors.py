@@ -141,7 +141,7 @@ class InOrder(StatefulProcessor):
         spans, starts = np.unique(rows["at"] // SPAN_US, return_index=True)
         if len(rows) <= SHORT_BATCH:
             spans, starts = spans[:1], starts[:1]
-        part = self.parts.get()[0] if self.parts.exists() else 0
+        part, = self.parts.get() or (0,)
         self.parts.update((part + 1,))
         for number, some in zip(spans.tolist(), np.split(rows, starts[1:])):
             self.waiting.updateValue((number, part), (some.tobytes(),))
@@ -207,7 +207,7 @@ class Jumps(InOrder):
 
     def judge(self, sensor, rows):
         rows = rows[~np.isnan(rows["temperature"])]
-        before = self.previous.get()[0] if self.previous.exists() else 0.0
+        before, = self.previous.get() or (0.0,)
         delta = np.abs(np.diff(rows["temperature"], prepend=before))
         if len(rows):
             self.previous.update((float(rows["temperature"][-1]),))
@@ -233,7 +233,7 @@ class Rises(InOrder):
         return pd.DataFrame({"id": sensor, "alarm_at": pd.DatetimeIndex(np.array(due, "datetime64[us]"), tz="UTC"), "seq": none, "late": False})
 
     def judge(self, sensor, rows):
-        before, due = self.carried.get() if self.carried.exists() else (0.0, None)
+        before, due = self.carried.get() or (0.0, None)
         fired = []
         rows = rows[~np.isnan(rows["temperature"])]
         for at, value in zip(rows["at"].tolist(), rows["temperature"].tolist()):
@@ -254,7 +254,7 @@ class Rises(InOrder):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         clock = self.clock(timerValues)
         yield from self.release(key[0], clock)
-        before, due = self.carried.get() if self.carried.exists() else (0.0, None)
+        before, due = self.carried.get() or (0.0, None)
         if due is not None and due <= clock:
             self.carried.update((before, None))
             yield self.alarms(key[0], [due])
