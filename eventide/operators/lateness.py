@@ -23,16 +23,17 @@ PRIOR = "prior_max"
 
 
 def with_clock(records: DataFrame, arrival: Sequence[str], time_col: str = "ts",
-               raw: DataFrame | None = None) -> DataFrame:
+               raw: DataFrame | None = None, keep_bucket: bool = False) -> DataFrame:
     """Add ``prior_max``: the highest ``time_col`` among rows that arrived before each row.
 
     ``arrival`` is the arrival order, e.g. ``("received_at", "line_no")``. ``raw``, the
     unparsed input with the same arrival column, lets the bucket boundaries be read from
-    that single column instead of from the parsed records.
+    that single column instead of from the parsed records. ``keep_bucket`` keeps the clock's
+    time buckets, as in :func:`global_prior_max`.
     """
     with_us = records.withColumn("_t_us", F.unix_micros(F.col(time_col)))
     clocked = global_prior_max(with_us, arrival[0], list(arrival), "_t_us", out="_prior_us",
-                               boundary_source=raw)
+                               boundary_source=raw, keep_bucket=keep_bucket)
     return clocked.withColumn(PRIOR, F.timestamp_micros("_prior_us")).drop("_t_us", "_prior_us")
 
 

@@ -20,6 +20,7 @@ from eventide.plans.hot_items import hot_items, item_view_counts
 from eventide.plans.tables_sql import keyed_min_max
 from eventide.sinks.keyvalue import hash_entries
 from eventide.sinks.search import sensor_documents
+from eventide.streaming.jobs import pane_counts
 
 BASE = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
 
@@ -87,6 +88,16 @@ def test_clock_deals_its_rows_evenly_to_tasks(spark):
     assert sum(tasks) == 20_000 and max(tasks) <= 1_100
 
 
+def test_views_are_counted_in_the_tasks_of_the_clock(spark):
+    views = spark.range(20_000).select("id", F.col("id").alias("item_id"), F.timestamp_seconds("id").alias("ts"),
+                                       F.timestamp_seconds("id").alias("received_at"), (F.col("id") * 1_000_000).alias("_us"))
+    clocked = global_prior_max(views, "received_at", ["received_at", "id"], "_us", rows_per_bucket=1_000, keep_bucket=True)
+    counts = pane_counts(clocked.withColumn("prior_max", F.timestamp_micros("prior_max")), 300_000_000, 12)
+    tasks = counts.groupBy(F.spark_partition_id()).agg(F.count("_n"), F.sum("_n")).collect()
+    # Shuffled by item and pane, all 20,000 counts would meet in one or a few tasks.
+    assert sum(viewed for _, _, viewed in tasks) == 20_000 and max(n for _, n, _ in tasks) <= 1_100
+
+
 def test_watermark_trace_first_line_has_none(spark):
     trace = keytime.watermark_trace(with_clock(key_lines(spark, [20, 25, 22]), keytime.ARRIVAL))
     marks = [r.watermark for r in trace.orderBy("line_no").collect()]
